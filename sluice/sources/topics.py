@@ -110,3 +110,52 @@ def topic_replay(
 def distinct_messages(env: DataFrame) -> DataFrame:
     """One row per message identity (topic, partition, offset); re-landed copies are identical."""
     return env.dropDuplicates(["topic", "partition", "offset"])
+
+
+def topic_publish(
+    df: DataFrame,
+    sink: str,
+    topic: str,
+    partitions: int = 8,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    published_at: str | None = None,
+) -> None:
+    """Publish keyless messages (column ``value``, and ``key`` if present) to a topic and flush.
+
+    With ``fmt='kafka'`` the broker assigns partitions and offsets; the write returns once every
+    message is acknowledged, and a failed send fails the job. Otherwise the messages are appended
+    to a landed envelope table: rows must carry a dense sequence number ``seq`` (0, 1, 2, ...),
+    which places message ``seq`` in partition ``seq % partitions`` at offset
+    ``seq // partitions`` after the offsets already present there.
+    """
+    opts = dict(options or {})
+    key = F.col("key") if "key" in df.columns else F.lit(None).cast("binary")
+    if fmt == "kafka":
+        df.select(key.alias("key"), F.col("value")).write.format("kafka").options(**opts).option(
+            "topic", topic
+        ).save()
+        return
+    ts = F.to_timestamp(F.lit(published_at)) if published_at else F.current_timestamp()
+    try:
+        present = (
+            df.sparkSession.read.format(fmt).load(sink).where(F.col("topic") == topic)
+            .groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
+        )
+    except Exception:
+        present = None
+    out = df.select(
+        key.alias("key"),
+        F.col("value"),
+        F.lit(topic).alias("topic"),
+        F.pmod(F.col("seq"), F.lit(partitions)).cast("int").alias("partition"),
+        F.floor(F.col("seq") / F.lit(partitions)).cast("bigint").alias("_rel"),
+        ts.alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    if present is not None:
+        out = out.join(F.broadcast(present), "partition", "left")
+    else:
+        out = out.withColumn("_base", F.lit(0))
+    out = out.withColumn("offset", F.col("_rel") + F.coalesce(F.col("_base"), F.lit(0)))
+    out.select(*ENVELOPE_COLUMNS).write.format(fmt).options(**opts).mode("append").save(sink)
