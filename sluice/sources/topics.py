@@ -121,13 +121,16 @@ def topic_publish(
     options: Mapping[str, str] | None = None,
     published_at: str | None = None,
 ) -> None:
-    """Publish keyless messages (column ``value``, and ``key`` if present) to a topic and flush.
+    """Publish messages (column ``value``, and ``key`` if present) to a topic and flush.
 
     With ``fmt='kafka'`` the broker assigns partitions and offsets; the write returns once every
     message is acknowledged, and a failed send fails the job. Otherwise the messages are appended
-    to a landed envelope table: rows must carry a dense sequence number ``seq`` (0, 1, 2, ...),
-    which places message ``seq`` in partition ``seq % partitions`` at offset
-    ``seq // partitions`` after the offsets already present there.
+    to a landed envelope table. When rows carry a dense sequence number ``seq`` (0, 1, 2, ...),
+    message ``seq`` goes to partition ``seq % partitions`` at offset ``seq // partitions`` after
+    the offsets already there. Without it, each task writes to partition
+    ``task % partitions`` with offsets from ``monotonically_increasing_id`` above the topic's
+    current end: unique and rising in every partition, though not gapless, as Kafka offsets
+    need not be either; no shuffle or sort is needed.
     """
     opts = dict(options or {})
     key = F.col("key") if "key" in df.columns else F.lit(None).cast("binary")
@@ -138,12 +141,29 @@ def topic_publish(
         return
     ts = F.to_timestamp(F.lit(published_at)) if published_at else F.current_timestamp()
     try:
-        present = (
-            df.sparkSession.read.format(fmt).load(sink).where(F.col("topic") == topic)
-            .groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
-        )
+        existing = df.sparkSession.read.format(fmt).load(sink).where(F.col("topic") == topic)
     except Exception:
-        present = None
+        existing = None
+    if "seq" not in df.columns:
+        end = existing.agg(F.max("offset")).first()[0] if existing is not None else None
+        base = 0 if end is None else end + 1
+        out = df.select(
+            key.alias("key"),
+            F.col("value"),
+            F.lit(topic).alias("topic"),
+            F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
+            (F.monotonically_increasing_id() + F.lit(base)).alias("offset"),
+            ts.alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+        out.write.format(fmt).options(**opts).mode("append").save(sink)
+        return
+    # One row per topic partition: bounded by the topic's partition count.
+    present = (
+        existing.groupBy("partition").agg((F.max("offset") + 1).alias("_base"))
+        if existing is not None
+        else None
+    )
     out = df.select(
         key.alias("key"),
         F.col("value"),
