@@ -12,6 +12,7 @@ the topic filter is pushed down to the file scan.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,19 @@ def topic_stream(
     reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return _restrict(reader.load(source), names)
+    path, base = _stream_path(source)
+    if base is not None:
+        reader = reader.option("basePath", base)
+    return _restrict(reader.load(path), names)
+
+
+def _stream_path(source: str) -> tuple[str, str | None]:
+    """A file stream needs a folder or a pattern; a single landed file becomes a one-file pattern."""
+    local = source.removeprefix("file:")
+    if "://" in local or not os.path.isfile(local):
+        return source, None
+    folder, name = os.path.split(local)
+    return os.path.join(folder, name[:-1] + "[" + name[-1] + "]"), folder
 
 
 def topic_replay(
