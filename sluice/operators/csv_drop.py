@@ -45,7 +45,7 @@ def parse_lines(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("_header"), F.lit(name))
-        raw = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
+        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos.cast("int")))
         return C.unquote(raw)
 
     f = {name: field(name) for name in EMP_COLUMNS}
@@ -118,7 +118,7 @@ def hiredate_texts(lines: DataFrame, shift_days: int = 0) -> DataFrame:
         .select(
             *DELIVERY,
             "line_no",
-            F.element_at("_fields", 5).alias("hiredate_text"),
+            F.try_element_at(F.col("_fields"), F.lit(5)).alias("hiredate_text"),
         )
         .withColumn("hiredate", F.date_sub(C.day_month_year(F.col("hiredate_text")), shift_days))
     )
