@@ -97,3 +97,117 @@ def known_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 
+
+
+# ---- reference SQL (DuckDB) over the same tables, used by the tests --------------------------
+
+# Unicode white space for trimming descriptions.
+_WS = r"[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+
+def _has_text(c: str) -> str:
+    return f"({c} IS NOT NULL AND regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g') <> '')"
+
+
+CATALOG_EXTRACT_SQL = """
+WITH t AS (SELECT t.tbl_id, t.cd_id, d.name AS schema_name, t.tbl_name AS table_name, t.tbl_type AS table_type
+           FROM meta_tbls t JOIN meta_dbs d USING (db_id)
+           WHERE d.name IN ('hive') AND t.tbl_type IN ('MANAGED_TABLE', 'EXTERNAL_TABLE')
+             AND NOT regexp_matches(t.tbl_name, '^[0-9]')),
+c AS (SELECT tbl_id, max(param_value) AS table_description FROM meta_table_params
+      WHERE param_key = 'comment' GROUP BY tbl_id),
+n AS (SELECT cd_id, count(*) AS n FROM meta_columns GROUP BY cd_id)
+SELECT schema_name, table_name, table_type, table_description, column_name, type_name AS column_type,
+       comment AS column_description, integer_idx AS position, false AS is_partition
+FROM t LEFT JOIN c USING (tbl_id) JOIN meta_columns USING (cd_id)
+UNION ALL
+SELECT schema_name, table_name, table_type, table_description, pkey_name, pkey_type, pkey_comment,
+       coalesce(n.n, 0) + integer_idx, true
+FROM t LEFT JOIN c USING (tbl_id) JOIN meta_partition_keys USING (tbl_id) LEFT JOIN n USING (cd_id)
+"""
+
+_NODES_FROM = (
+    "WITH x AS (" + CATALOG_EXTRACT_SQL + "),\n"
+    "k AS (SELECT *, 'hive://gold.' || schema_name AS skey,\n"
+    "             'hive://gold.' || schema_name || '/' || table_name AS tkey,\n"
+    "             'hive://gold.' || schema_name || '/' || table_name || '/' || column_name AS ckey FROM x)\n"
+)
+
+CATALOG_NODES_SQL = _NODES_FROM + """,
+a AS (SELECT skey AS key, 'Schema' AS label, schema_name AS name, NULL AS detail, 0 AS r FROM k
+      UNION ALL SELECT tkey, 'Table', table_name, NULL, 0 FROM k
+      UNION ALL SELECT ckey, 'Column', column_name, column_type, is_partition::INT FROM k
+      UNION ALL SELECT tkey || '/_description', 'Description', NULL, table_description, 0 FROM k
+                WHERE """ + _has_text("table_description") + """
+      UNION ALL SELECT ckey || '/_description', 'Description', NULL, column_description, is_partition::INT FROM k
+                WHERE """ + _has_text("column_description") + """)
+SELECT key, label, name, detail, 'hive_metadata' AS publish_tag
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY r, label, name NULLS FIRST, detail NULLS FIRST) AS rn FROM a)
+WHERE rn = 1
+"""
+
+CATALOG_EDGES_SQL = _NODES_FROM + """
+SELECT DISTINCT start_key, end_key, type, 'hive_metadata' AS publish_tag FROM (
+  SELECT skey AS start_key, tkey AS end_key, 'TABLE' AS type FROM k
+  UNION ALL SELECT tkey, ckey, 'COLUMN' FROM k
+  UNION ALL SELECT tkey, tkey || '/_description', 'DESCRIPTION' FROM k WHERE """ + _has_text("table_description") + """
+  UNION ALL SELECT ckey, ckey || '/_description', 'DESCRIPTION' FROM k WHERE """ + _has_text("column_description") + """)
+"""
+
+CATALOG_UNDOCUMENTED_SQL = (
+    "SELECT schema_name, table_name, column_name, is_partition, position FROM ("
+    + CATALOG_EXTRACT_SQL
+    + ") WHERE NOT "
+    + _has_text("column_description")
+)
+
+CATALOG_SCHEMA_SUMMARY_SQL = """
+WITH n AS (SELECT cd_id, count(*) AS n FROM meta_columns GROUP BY cd_id),
+c AS (SELECT tbl_id, max(param_value) AS d FROM meta_table_params WHERE param_key = 'comment' GROUP BY tbl_id)
+SELECT d.name AS schema_name,
+       count(*) FILTER (WHERE tbl_type IN ('MANAGED_TABLE', 'EXTERNAL_TABLE')) AS tables,
+       count(*) FILTER (WHERE tbl_type IN ('VIRTUAL_VIEW', 'MATERIALIZED_VIEW')) AS views,
+       count(*) FILTER (WHERE tbl_type IS NULL OR tbl_type NOT IN ('MANAGED_TABLE', 'EXTERNAL_TABLE', 'VIRTUAL_VIEW', 'MATERIALIZED_VIEW')) AS other,
+       coalesce(sum(n.n), 0) AS columns,
+       count(*) FILTER (WHERE """ + _has_text("c.d") + """) AS described
+FROM meta_tbls t LEFT JOIN meta_dbs d USING (db_id) LEFT JOIN n USING (cd_id) LEFT JOIN c USING (tbl_id)
+GROUP BY d.name
+"""
+
+CATALOG_STALE_SQL = """
+WITH new AS (""" + CATALOG_NODES_SQL + """),
+cols AS (SELECT regexp_extract(key, '^(.*)/[^/]*$', 1) AS key, count(*) AS n FROM published_nodes
+         WHERE label = 'Column' GROUP BY 1)
+SELECT p.key, p.name, p.publish_tag, p.published_at, coalesce(cols.n, 0) AS columns_published
+FROM published_nodes p LEFT JOIN cols USING (key)
+WHERE p.label = 'Table' AND p.key NOT IN (SELECT key FROM new)
+"""
+
+CATALOG_DESCRIPTION_CHANGES_SQL = """
+WITH new AS (SELECT key, detail FROM (""" + CATALOG_NODES_SQL + """) WHERE label = 'Description'),
+old AS (SELECT key, detail FROM published_nodes WHERE label = 'Description')
+SELECT coalesce(o.key, n.key) AS key,
+       CASE WHEN o.key IS NULL THEN 'new' WHEN n.key IS NULL THEN 'orphaned'
+            WHEN o.detail IS NOT DISTINCT FROM n.detail THEN 'same' ELSE 'diverged' END AS status,
+       o.detail AS published_detail, n.detail AS new_detail
+FROM old o FULL JOIN new n ON o.key = n.key
+"""
+
+CATALOG_PUBLISH_EDGES_SQL = """
+WITH new AS (SELECT DISTINCT start_key, end_key, type FROM (""" + CATALOG_EDGES_SQL + """))
+SELECT start_key, end_key, type, 'hive_metadata' AS publish_tag FROM new
+UNION ALL
+SELECT start_key, end_key, type, any_value(publish_tag) FROM published_edges
+WHERE (start_key, end_key, type) NOT IN (SELECT (start_key, end_key, type) FROM new)
+GROUP BY start_key, end_key, type
+"""
+
+CATALOG_SEARCH_DOCUMENTS_SQL = """
+SELECT 'hive://gold.' || schema_name || '/' || table_name AS key, schema_name, table_name, table_type,
+       max(table_description) AS description,
+       list(column_name ORDER BY position, column_name, column_description) AS column_names,
+       coalesce(list(column_description ORDER BY position, column_name, column_description)
+                FILTER (WHERE """ + _has_text("column_description") + """), []) AS column_descriptions,
+       count(*) AS total_columns
+FROM (""" + CATALOG_EXTRACT_SQL + """) GROUP BY schema_name, table_name, table_type
+"""

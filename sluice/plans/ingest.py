@@ -197,3 +197,74 @@ def emp_manager_depth(spark: SparkSession, root: str) -> DataFrame:
 def emp_reports_count(spark: SparkSession, root: str) -> DataFrame:
     """Direct and indirect reports per manager."""
     return EMP.reports_count(read_table(spark, root, "employees"))
+
+
+# ---- reference SQL (DuckDB) over the same tables, used by the tests --------------------------
+
+BULK_POLL_SQL = """
+SELECT 1::BIGINT AS poll_id, 'mysql-01-emp' AS topic, empno, ename, job, mgr, hiredate, sal, comm, deptno
+FROM employees
+"""
+
+INCREMENTAL_POLL_SQL = """
+SELECT 'mysql-05-emp' AS topic, empno, ename, job, mgr, hiredate, sal, comm, deptno,
+       (SELECT max(empno) FROM employees) AS next_cursor
+FROM employees
+"""
+
+INCREMENTAL_BY_DATE_POLL_SQL = """
+WITH top AS (SELECT hiredate, empno FROM employees WHERE hiredate IS NOT NULL
+             ORDER BY hiredate DESC, empno DESC LIMIT 1)
+SELECT e.empno, e.ename, e.job, e.mgr, e.hiredate, e.sal, e.comm, e.deptno,
+       top.hiredate AS next_date, top.empno AS next_key
+FROM employees e, top WHERE e.hiredate IS NOT NULL
+"""
+
+ROUTE_TABLES_SQL = """
+SELECT d.name AS schema_name, t.tbl_name, 'mysql-01-' || t.tbl_name AS topic
+FROM meta_tbls t JOIN meta_dbs d USING (db_id) WHERE d.name = 'hive'
+"""
+
+KEY_CONFLICTS_SQL = """
+WITH r AS (SELECT empno, ename, job, mgr, hiredate, sal, comm, deptno, count(*) AS n FROM employees GROUP BY ALL),
+k AS (SELECT empno, sum(n) AS rows, count(*) AS distinct_rows,
+             count(DISTINCT ename) + max((ename IS NULL)::INT) > 1 AS d_ename,
+             count(DISTINCT job) + max((job IS NULL)::INT) > 1 AS d_job,
+             count(DISTINCT mgr) + max((mgr IS NULL)::INT) > 1 AS d_mgr,
+             count(DISTINCT hiredate) + max((hiredate IS NULL)::INT) > 1 AS d_hiredate,
+             count(DISTINCT sal) + max((sal IS NULL)::INT) > 1 AS d_sal,
+             count(DISTINCT comm) + max((comm IS NULL)::INT) > 1 AS d_comm,
+             count(DISTINCT deptno) + max((deptno IS NULL)::INT) > 1 AS d_deptno
+      FROM r GROUP BY empno)
+SELECT empno, rows, distinct_rows, CASE WHEN distinct_rows = 1 THEN 'repeated' ELSE 'conflict' END AS status,
+       list_filter([CASE WHEN d_ename THEN 'ename' END, CASE WHEN d_job THEN 'job' END,
+                    CASE WHEN d_mgr THEN 'mgr' END, CASE WHEN d_hiredate THEN 'hiredate' END,
+                    CASE WHEN d_sal THEN 'sal' END, CASE WHEN d_comm THEN 'comm' END,
+                    CASE WHEN d_deptno THEN 'deptno' END], lambda x: x IS NOT NULL) AS differing_columns
+FROM k WHERE rows > 1
+"""
+
+REPORTS_COUNT_SQL = """
+WITH RECURSIVE links AS (SELECT DISTINCT empno, mgr FROM employees
+                         WHERE mgr IS NOT NULL AND mgr IN (SELECT empno FROM employees)),
+reach(m, e) AS (SELECT mgr, empno FROM links
+                UNION SELECT r.m, l.empno FROM reach r JOIN links l ON l.mgr = r.e)
+SELECT d.empno, d.direct_reports, coalesce(a.all_reports, 0) AS all_reports
+FROM (SELECT mgr AS empno, count(*) AS direct_reports FROM links GROUP BY mgr) d
+LEFT JOIN (SELECT m AS empno, count(DISTINCT e) FILTER (WHERE e <> m) AS all_reports FROM reach GROUP BY m) a
+USING (empno)
+"""
+
+MANAGER_DEPTH_SQL = """
+WITH RECURSIVE links AS (SELECT DISTINCT empno, mgr FROM employees
+                         WHERE mgr IS NOT NULL AND mgr IN (SELECT empno FROM employees)),
+people AS (SELECT DISTINCT empno FROM employees),
+tops AS (SELECT empno FROM people WHERE empno NOT IN (SELECT empno FROM links)),
+walk(node, top, depth) AS (SELECT empno, empno, 0 FROM tops
+    UNION SELECT l.empno, w.top, w.depth + 1 FROM walk w JOIN links l ON l.mgr = w.node
+          WHERE w.depth < (SELECT count(*) FROM people)),
+best AS (SELECT node, min(depth) AS depth FROM walk GROUP BY node),
+pick AS (SELECT w.node, w.depth, min(w.top) AS top FROM walk w JOIN best b ON w.node = b.node AND w.depth = b.depth
+         GROUP BY w.node, w.depth)
+SELECT p.empno, pick.depth, pick.top AS top_empno FROM people p LEFT JOIN pick ON p.empno = pick.node
+"""

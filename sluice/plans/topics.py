@@ -140,3 +140,96 @@ def topic_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Hourly topic volumes scored against each topic's typical hour."""
     return H.hourly_volume_anomalies(topics(spark, root))
 
+
+
+# ---- reference SQL (DuckDB) over the same tables, used by the tests --------------------------
+
+DELIVERY_REPORT_SQL = """
+SELECT topic, "partition", count(*) AS messages, min("offset") AS min_offset,
+       max("offset") AS max_offset, min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages)
+GROUP BY topic, "partition"
+"""
+
+DUPLICATE_REPORT_SQL = """
+SELECT topic, sum(n) AS landed_rows, count(*) AS messages, sum(n) - count(*) AS extra_copies,
+       count(*) FILTER (WHERE n > 1) AS repeated_messages
+FROM (SELECT topic, "partition", "offset", count(*) AS n FROM topic_messages GROUP BY ALL)
+GROUP BY topic
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM (SELECT topic, "partition", "offset",
+             lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+      FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
+WHERE nxt > "offset" + 1
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       epoch_us(prior_max) - epoch_us("timestamp") AS lateness_us
+FROM (SELECT topic, "partition", "offset", "timestamp",
+             max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+      FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM topic_messages))
+WHERE epoch_us(prior_max) - epoch_us("timestamp") > 3600000000
+"""
+
+PARTITION_SKEW_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", key FROM topic_messages),
+k AS (SELECT topic, "partition", decode(key) AS k, count(*) AS n FROM m WHERE key IS NOT NULL GROUP BY ALL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition" ORDER BY n DESC, k) AS rn FROM k) WHERE rn = 1),
+p AS (SELECT topic, "partition", count(*) AS messages, count(*) FILTER (WHERE key IS NULL) AS null_keys FROM m GROUP BY ALL)
+SELECT p.topic, p."partition", p.messages, p.messages / sum(p.messages) OVER (PARTITION BY p.topic) AS share,
+       top.k AS top_key, coalesce(top.n, 0) AS top_key_messages, p.null_keys
+FROM p LEFT JOIN top USING (topic, "partition")
+"""
+
+# Integer reading of trimmed text: sign, digits and an optional fraction, truncated, 32-bit.
+_LENIENT_INT = """
+CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')
+     AND TRY_CAST(regexp_extract({s}, '^([+-]?)', 1)
+                  || coalesce(nullif(regexp_extract({s}, '^[+-]?([0-9]*)', 1), ''), '0') AS BIGINT)
+         BETWEEN -2147483648 AND 2147483647
+THEN TRY_CAST(regexp_extract({s}, '^([+-]?)', 1)
+              || coalesce(nullif(regexp_extract({s}, '^[+-]?([0-9]*)', 1), ''), '0') AS BIGINT) END
+"""
+_ASCII_TRIM = "trim({c}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+METER_REJECTS_SQL = f"""
+WITH m AS (SELECT DISTINCT "partition", "offset", key, value FROM topic_messages WHERE topic = 'meter-readings'),
+t AS (SELECT "partition", "offset", decode(key) AS key, decode(value) AS raw FROM m),
+u AS (SELECT *, {_ASCII_TRIM.format(c='raw')} AS s FROM t),
+v AS (SELECT *, {_LENIENT_INT.format(s='s')} AS iv,
+             regexp_full_match(s, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') AS isnum FROM u)
+SELECT "partition", "offset", key, raw,
+       CASE WHEN raw IS NULL THEN 'null' WHEN s = '' THEN 'empty' WHEN isnum THEN 'range' ELSE 'format' END AS reason
+FROM v WHERE iv IS NULL
+"""
+
+KEY_TOTALS_SQL = f"""
+WITH t AS (SELECT decode(key) AS key, {_ASCII_TRIM.format(c='decode(value)')} AS s
+           FROM topic_messages WHERE topic = 'meter-readings')
+SELECT key, sum({_LENIENT_INT.format(s='s')}) AS value_total FROM t GROUP BY key
+"""
+
+SEQUENCE_CHECK_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", value FROM topic_messages WHERE topic = 'notes-seq'),
+t AS (SELECT regexp_full_match(decode(value), 'note #[0-9]+') AS numbered,
+             TRY_CAST(regexp_extract(decode(value), '^note #([0-9]+)$', 1) AS BIGINT) AS number FROM m),
+ok AS (SELECT number FROM t WHERE coalesce(numbered AND number IS NOT NULL, false)),
+c AS (SELECT number, count(*) AS copies FROM ok GROUP BY number),
+r AS (SELECT range AS number FROM range(1, 1000)),
+j AS (SELECT coalesce(r.number, c.number) AS number, coalesce(c.copies, 0) AS copies FROM r FULL JOIN c ON r.number = c.number)
+SELECT number, copies,
+       CASE WHEN number NOT BETWEEN 1 AND 999 THEN 'out_of_range' WHEN copies = 0 THEN 'missing'
+            WHEN copies = 1 THEN 'once' ELSE 'repeated' END AS status FROM j
+UNION ALL
+SELECT NULL, count(*), 'malformed' FROM t WHERE NOT coalesce(numbered AND number IS NOT NULL, false) HAVING count(*) > 0
+"""
+
+SIZE_QUANTILE_ROWS_SQL = """
+SELECT topic, count(*) AS rows, max(octet_length(value)) AS max_size
+FROM topic_messages WHERE value IS NOT NULL GROUP BY topic
+"""
