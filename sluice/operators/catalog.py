@@ -126,6 +126,8 @@ def edges(rows: DataFrame, tag: str = TAG) -> DataFrame:
     return e1.unionByName(e2).unionByName(e3).unionByName(e4).distinct().withColumn("publish_tag", F.lit(tag))
 
 
+# Staged CSV: RFC-style quoting, multi-line values, white space kept, and NULL written as \N so
+# that an empty text and a NULL both read back as they were.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -133,8 +135,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
 }
 
 
