@@ -32,10 +32,12 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = _cut(edges.select("src", "dst").distinct())
     frontier = _cut(seeds.groupBy("node").agg(F.min("label").alias("label")))
-    visited = frontier.select("node", F.lit(0).alias("depth"), "label")
+    # The visited set is the union of checkpointed levels: a wide but shallow plan.
+    levels = [frontier.select("node", F.lit(0).alias("depth"), "label")]
     depth = 0
     while depth < MAX_ITERATIONS:
         depth += 1
+        visited = _union(levels)
         step = (
             frontier.join(edges, frontier["node"] == edges["src"])
             .groupBy(F.col("dst").alias("node"))
@@ -45,9 +47,16 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         step = _cut(step)
         if step.isEmpty():
             break
-        visited = _cut(visited.unionByName(step.select("node", F.lit(depth).alias("depth"), "label")))
+        levels.append(step.select("node", F.lit(depth).alias("depth"), "label"))
         frontier = step
-    return visited
+    return _union(levels)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def reachability(edges: DataFrame) -> DataFrame:
@@ -56,8 +65,8 @@ def reachability(edges: DataFrame) -> DataFrame:
     ``distance`` is the least number of edges. A node on a cycle reaches itself.
     """
     base = _cut(edges.select("src", "dst").distinct())
-    paths = base.withColumn("distance", F.lit(1))
-    frontier = paths
+    found = [base.withColumn("distance", F.lit(1))]
+    frontier = found[0]
     distance = 1
     while distance < MAX_ITERATIONS:
         distance += 1
@@ -67,15 +76,15 @@ def reachability(edges: DataFrame) -> DataFrame:
             f.join(e, "_m")
             .select(F.col("_a").alias("src"), F.col("_b").alias("dst"))
             .distinct()
-            .join(paths.select("src", "dst"), ["src", "dst"], "left_anti")
+            .join(_union(found).select("src", "dst"), ["src", "dst"], "left_anti")
             .withColumn("distance", F.lit(distance))
         )
         step = _cut(step)
         if step.isEmpty():
             break
-        paths = _cut(paths.unionByName(step))
+        found.append(step)
         frontier = step
-    return paths
+    return _union(found)
 
 
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -114,41 +123,36 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7) -> DataFrame:
     """PageRank with rank of nodes without out-edges spread evenly; ranks sum to 1.
 
     The rank vector solves ``r = c + d * M r`` with one scalar ``c`` for all nodes, so it is
     proportional to ``y = sum_k (d M)^k 1``. The sum is built term by term, each term one join of
     the previous term with the edges; on an acyclic graph the terms reach zero after as many
-    steps as the longest path, and through cycles they shrink by at least ``d`` per step. The
-    loop stops when a term's total falls below ``tol``; ranks are ``y / sum(y)``.
+    steps as the longest path, and through cycles they shrink by at least ``d`` per step. Since
+    every ``y`` is at least 1, stopping when a term's total falls below ``tol`` leaves each rank
+    within about ``2 * tol / (1 - d)`` relative of the exact solution. Ranks are ``y / sum(y)``.
     """
     node_ids = _cut(nodes.select("node").distinct())
     e = edges.select("src", "dst").distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
     weighted = _cut(e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("w")))
     term = node_ids.select("node", F.lit(1.0).alias("mass"))
-    acc = term
-    pending: list[DataFrame] = []
+    terms = [term]
     for i in range(MAX_ITERATIONS):
         term = (
             term.join(weighted, term["node"] == weighted["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("mass") * F.col("w")).alias("mass"))
         )
-        pending.append(term)
         if i % 4 == 3:
             term = _cut(term)
-            pending[-1] = term
-            for t in pending:
-                acc = acc.unionByName(t)
-            acc = _cut(acc.groupBy("node").agg(F.sum("mass").alias("mass")))
-            pending = []
             total = term.agg(F.sum("mass")).first()[0]
+            terms.append(term)
             if not total or total < tol:
                 break
-    for t in pending:
-        acc = acc.unionByName(t)
-    y = _cut(acc.groupBy("node").agg(F.sum("mass").alias("y")))
+        else:
+            terms.append(term)
+    y = _cut(_union(terms).groupBy("node").agg(F.sum("mass").alias("y")))
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("rank"))
