@@ -94,28 +94,28 @@ def late_messages(env: DataFrame, threshold_us: int = 3_600_000_000, bucket: int
 
 
 def partition_skew(env: DataFrame) -> DataFrame:
-    """Messages, share of the topic, top key and NULL-key count per topic partition."""
+    """Messages, share of the topic, top key and NULL-key count per topic partition.
+
+    One pass: messages are counted per (topic, partition, key) with map-side combining, then one
+    aggregation per partition takes the totals and the top key (most messages, then smallest
+    text) as the minimum of (-count, key). Only the small per-partition result is windowed.
+    """
     msgs = distinct_messages(env.select("topic", "partition", "offset", "key"))
     per_key = msgs.groupBy(*PART, "key").agg(F.count(F.lit(1)).alias("n"))
-    keyed = per_key.where(F.col("key").isNotNull())
-    top = keyed.groupBy(*PART).agg(
-        F.min(F.struct((-F.col("n")).alias("neg"), utf8_text("key").alias("k"))).alias("_top")
-    )
-    counts = per_key.groupBy(*PART).agg(
+    keyed = F.col("key").isNotNull()
+    per_part = per_key.groupBy(*PART).agg(
         F.sum("n").alias("messages"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.min(F.when(keyed, F.struct((-F.col("n")).alias("neg"), utf8_text("key").alias("k")))).alias("_top"),
     )
     topic_total = Window.partitionBy("topic")
-    return (
-        counts.join(top, PART, "left")
-        .select(
-            *PART,
-            "messages",
-            (F.col("messages") / F.sum("messages").over(topic_total)).alias("share"),
-            F.col("_top.k").alias("top_key"),
-            F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("bigint").alias("top_key_messages"),
-            F.col("null_keys").cast("bigint").alias("null_keys"),
-        )
+    return per_part.select(
+        *PART,
+        "messages",
+        (F.col("messages") / F.sum("messages").over(topic_total)).alias("share"),
+        F.col("_top.k").alias("top_key"),
+        F.coalesce(-F.col("_top.neg"), F.lit(0)).cast("bigint").alias("top_key_messages"),
+        F.col("null_keys").cast("bigint").alias("null_keys"),
     )
 
 
