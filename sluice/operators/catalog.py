@@ -214,6 +214,15 @@ def description_changes(published: DataFrame, new: DataFrame) -> DataFrame:
     return j.select("key", status.alias("status"), "published_detail", "new_detail")
 
 
+def column_type_changes(published: DataFrame, new: DataFrame) -> DataFrame:
+    """Columns present both in the published graph and in this run whose type text differs."""
+    p = published.where(F.col("label") == "Column").select("key", F.col("detail").alias("published_type"))
+    n = new.where(F.col("label") == "Column").select("key", "name", F.col("detail").alias("new_type"))
+    return p.join(n, "key").where(~F.col("published_type").eqNullSafe(F.col("new_type"))).select(
+        "key", "name", "published_type", "new_type"
+    )
+
+
 def schema_summary(ms: Metastore) -> DataFrame:
     """Per schema: tables by kind, data columns and described tables; unknown schemas as NULL."""
     dbs = ms.dbs.select("db_id", F.col("name").alias("schema_name"))

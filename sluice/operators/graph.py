@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.session import work_root
+from sluice.session import materialize
 
 MAX_ITERATIONS = 10_000
 
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise to the shared checkpoint folder and drop the lineage."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def bfs_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:

@@ -75,6 +75,11 @@ def catalog_description_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.description_changes(read_table(spark, root, "published_nodes"), _new_nodes(spark, root))
 
 
+def catalog_column_type_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogued columns whose metastore type differs from the published column node's type."""
+    return C.column_type_changes(read_table(spark, root, "published_nodes"), _new_nodes(spark, root))
+
+
 def catalog_schema_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per schema: tables, views, other objects, data columns and described tables."""
     return C.schema_summary(metastore(spark, root))
@@ -202,6 +207,13 @@ WHERE (start_key, end_key, type) NOT IN (SELECT (start_key, end_key, type) FROM
 GROUP BY start_key, end_key, type
 """
 
+CATALOG_COLUMN_TYPE_CHANGES_SQL = """
+WITH new AS (""" + CATALOG_NODES_SQL + """)
+SELECT p.key, n.name, p.detail AS published_type, n.detail AS new_type
+FROM published_nodes p JOIN new n ON p.key = n.key
+WHERE p.label = 'Column' AND n.label = 'Column' AND p.detail IS DISTINCT FROM n.detail
+"""
+
 CATALOG_SEARCH_DOCUMENTS_SQL = """
 SELECT 'hive://gold.' || schema_name || '/' || table_name AS key, schema_name, table_name, table_type,
        max(table_description) AS description,

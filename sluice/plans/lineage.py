@@ -40,6 +40,15 @@ def lineage_children(spark: SparkSession, root: str) -> DataFrame:
     return L.children(L.parent_edges(sql_log(spark, root)))
 
 
+def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Direct (object_name, parent) pairs, one row each: the flat form of parents and children.
+
+    Unlike the children arrays, no row grows with a popular table's number of readers, so this is
+    the form to join or export when a few tables are read by most objects.
+    """
+    return L.parent_edges(sql_log(spark, root))
+
+
 def lineage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Each object's tables as source, target or both."""
     return L.summary(sql_log(spark, root))
@@ -162,6 +171,8 @@ FROM (SELECT object_name, min(object_type) AS object_type FROM sql_log GROUP BY
 LEFT JOIN (SELECT object_name, list(parent) AS parents FROM e GROUP BY object_name) g USING (object_name)
 """
 
+LINEAGE_EDGES_SQL = _EDGES + "SELECT object_name, parent FROM e"
+
 LINEAGE_CHILDREN_SQL = _EDGES + "SELECT parent, list_sort(list(DISTINCT object_name)) AS children FROM e GROUP BY parent"
 
 _KNOWN = "(SELECT d.name || '.' || t.tbl_name AS q FROM meta_tbls t JOIN meta_dbs d USING (db_id))"

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to the shared checkpoint folder and continue from the files.
+
+    Used where a small intermediate result is read several times, or where an iterative plan
+    would otherwise grow: the lineage is cut, and a lost executor's share is read back from the
+    files instead of being recomputed from the start.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
