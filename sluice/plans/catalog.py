@@ -6,7 +6,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from sluice.operators import catalog as C
 from sluice.session import run_folder
 from sluice.sources.tables import read_table
