@@ -168,13 +168,12 @@ def route_source_tables(
 
     Allow-list names that match no table are reported on standard output, not routed.
     """
-    tables = _table_list(spark, root).where(F.col("schema_name") == catalog)
+    tables = _table_list(spark, root)
     if allow is not None:
-        tables = tables.where(F.col("tbl_name").isin(allow))
-        missing = unrouted_names(spark, _table_list(spark, root), catalog, allow)
+        missing = unrouted_names(spark, tables, catalog, allow)
         if missing:
             print(f"allow-list names not in catalog {catalog!r}: {sorted(missing)}")
-    return tables.select("schema_name", "tbl_name", F.concat(F.lit(prefix), "tbl_name").alias("topic"))
+    return J.route_tables(tables, prefix, catalog, allow)
 
 
 def unrouted_names(spark: SparkSession, tables: DataFrame, catalog: str, allow: list[str]) -> list[str]:

@@ -123,3 +123,74 @@ def load_cursor(spark: SparkSession, cursor_table: str, source: str) -> dict | N
         return None
     last = saved.where(F.col("source") == source).orderBy(F.col("poll_id").desc()).limit(1).collect()
     return last[0].asDict() if last else None
+
+
+def jdbc_snapshot(
+    spark: SparkSession, url: str, tables: Sequence[str], properties: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Every row of every listed table, as one DataFrame per table (a bulk poll)."""
+    return {t: jdbc_table(spark, url, t, properties) for t in tables}
+
+
+def jdbc_increment(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    column: str,
+    after: int | None,
+    properties: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, int | None]:
+    """Rows whose integer cursor column is above ``after``, and the bound they were read up to.
+
+    The comparison is pushed into the database's WHERE clause by the JDBC source.
+    """
+    src = jdbc_table(spark, url, table, properties)
+    bound = increment_bound(src, column)
+    return increment_rows(src, column, after, bound), bound
+
+
+def jdbc_increment_by_date(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    date_col: str,
+    key_col: str,
+    after: tuple[dt.date, int] | None,
+    properties: Mapping[str, str] | None = None,
+) -> tuple[DataFrame, tuple[dt.date, int] | None]:
+    """Rows after a (date, key) cursor, and the (date, key) bound they were read up to."""
+    src = jdbc_table(spark, url, table, properties)
+    bound = date_key_bound(src, date_col, key_col)
+    return date_key_rows(src, date_col, key_col, after, bound), bound
+
+
+def poll_increment(
+    spark: SparkSession,
+    table: DataFrame,
+    source: str,
+    column: str,
+    target: str,
+    cursor_table: str,
+    poll_id: int,
+) -> int | None:
+    """One incrementing poll end to end: load the cursor, write the rows, then save the cursor.
+
+    A poll that fails before the cursor is saved is retried with the same ``poll_id``: it starts
+    from the same saved cursor and replaces its own batch, so no row is lost or written twice.
+    Returns the new cursor.
+    """
+    saved = load_cursor(spark, cursor_table, source)
+    after = saved["cursor"] if saved else None
+    bound = increment_bound(table, column)
+    nxt = bound if bound is not None and (after is None or bound > after) else after
+    write_poll_batch(increment_rows(table, column, after, bound), target, poll_id)
+    save_cursor(spark, cursor_table, source, poll_id, {"cursor": nxt})
+    return nxt
+
+
+def route_tables(tables: DataFrame, prefix: str, catalog: str, include: Sequence[str] | None = None) -> DataFrame:
+    """Pick tables ``(schema_name, tbl_name)`` of one catalog and allow-list; name each topic."""
+    picked = tables.where(F.col("schema_name") == catalog)
+    if include is not None:
+        picked = picked.where(F.col("tbl_name").isin(list(include)))
+    return picked.select("schema_name", "tbl_name", F.concat(F.lit(prefix), "tbl_name").alias("topic"))

@@ -200,3 +200,19 @@ def test_generated_records_do_not_depend_on_partitioning(spark):
     b = sorted(map(tuple, generate_records(spark, template, 50, 3, partitions=7).collect()))
     assert a == b
     assert all(re.fullmatch(r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}", r[2]) for r in a)
+
+
+def test_record_publish_reads_back_every_record(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    start = dt.datetime(2026, 3, 1, 12, 30, 45, tzinfo=dt.timezone.utc)
+    a = avro.avro_record_publish(spark, root, n=57, seed=11, run_start=start).collect()
+    b = avro.avro_record_publish(spark, root, n=57, seed=11, run_start=start).collect()
+    assert len(a) == 57 and {r.schema_id for r in a} == {102}
+    assert sorted(int(r.rec_counter) for r in a) == list(range(1, 58))
+    assert {r.date_time for r in a} == {"2026-03-01 12:30:45"}
+    base = int(start.timestamp() * 1_000_000)
+    assert sorted(int(r.rec_number) for r in a) == [base + i for i in range(57)]
+    assert len({(r.partition, r.offset) for r in a}) == 57
+    first = sorted(tuple(r)[2:] for r in a)
+    second = sorted(tuple(r)[2:] for r in b)
+    assert first == second
