@@ -12,6 +12,7 @@ the topic filter is pushed down to the file scan.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections.abc import Iterable, Mapping
 
@@ -132,7 +133,7 @@ def topic_publish(
     partitions: int = 8,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
-    published_at: str | None = None,
+    published_at: dt.datetime | None = None,
 ) -> None:
     """Publish messages (column ``value``, and ``key`` if present) to a topic and flush.
 
@@ -152,7 +153,7 @@ def topic_publish(
             "topic", topic
         ).save()
         return
-    ts = F.to_timestamp(F.lit(published_at)) if published_at else F.current_timestamp()
+    ts = F.lit(published_at).cast("timestamp") if published_at else F.current_timestamp()
     try:
         existing = df.sparkSession.read.format(fmt).load(sink).where(F.col("topic") == topic)
     except Exception:

@@ -33,3 +33,17 @@ def test_utc_text_drops_trailing_zero_fraction(spark):
     row = df.select(utc_text(F.col("a")), utc_text(F.col("b"))).first()
     assert row[0] == "2026-03-01 00:00:25.3796"
     assert row[1] == "2026-03-01 00:00:25"
+
+
+def test_utc_text_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    instant = dt.datetime(2026, 3, 1, 0, 0, 25, 379600, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Asia/Kolkata", "America/Los_Angeles", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(instant,)], "ts timestamp")
+            assert df.select(utc_text("ts")).first()[0] == "2026-03-01 00:00:25.3796"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
