@@ -45,12 +45,18 @@ def duplicate_report(env: DataFrame) -> DataFrame:
 
 
 def _bucketed(df: DataFrame, bucket: int) -> DataFrame:
-    return df.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket)))
+    """Distinct messages clustered by (topic, partition, offset bucket).
+
+    One hash shuffle on the bucket key serves both the de-duplication (identities never span
+    buckets) and the per-bucket windows that follow, so no second exchange is needed.
+    """
+    keyed = df.withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket)))
+    return keyed.repartition(*PART, "_bucket").dropDuplicates(["topic", "partition", "_bucket", "offset"])
 
 
 def offset_gaps(env: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Maximal runs of missing offsets strictly inside each partition's offset range."""
-    offsets = _bucketed(env.select("topic", "partition", "offset").distinct(), bucket)
+    offsets = _bucketed(env.select("topic", "partition", "offset"), bucket)
     inner = Window.partitionBy(*PART, "_bucket").orderBy("offset")
     within = (
         offsets.withColumn("_next", F.lead("offset").over(inner))
@@ -73,7 +79,7 @@ def offset_gaps(env: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
 
 def late_messages(env: DataFrame, threshold_us: int = 3_600_000_000, bucket: int = OFFSET_BUCKET) -> DataFrame:
     """Messages whose timestamp trails the latest earlier-offset timestamp by more than a threshold."""
-    msgs = _bucketed(distinct_messages(env.select("topic", "partition", "offset", "timestamp")), bucket)
+    msgs = _bucketed(env.select("topic", "partition", "offset", "timestamp"), bucket)
     before = (
         Window.partitionBy(*PART, "_bucket")
         .orderBy("offset")
