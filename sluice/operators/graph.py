@@ -106,18 +106,21 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("component").alias("offer"))
         )
-        better = _cut(
-            labels.join(offers, "node")
-            .where(F.col("offer") < F.col("component"))
-            .select("node", F.col("offer").alias("component"))
+        proposed = labels.join(offers, "node", "left").select(
+            "node", "component", F.least("component", F.coalesce("offer", "component")).alias("_c")
         )
+        # Pointer jumping: a node also takes its label's own label, so long chains collapse in
+        # a logarithmic number of rounds instead of one hop per round.
+        jumped = proposed.alias("a").join(
+            proposed.select(F.col("node").alias("_via"), F.col("_c").alias("_via_c")),
+            F.col("_c") == F.col("_via"),
+            "left",
+        ).select("node", "component", F.least("_c", F.coalesce("_via_c", "_c")).alias("_new"))
+        step = _cut(jumped)
+        better = step.where(F.col("_new") < F.col("component")).select("node", F.col("_new").alias("component"))
         if better.isEmpty():
             break
-        labels = _cut(
-            labels.join(better.withColumnRenamed("component", "_new"), "node", "left").select(
-                "node", F.coalesce("_new", "component").alias("component")
-            )
-        )
+        labels = step.select("node", F.col("_new").alias("component"))
         changed = better
     return labels
 
