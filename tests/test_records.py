@@ -65,3 +65,17 @@ def test_cursor_polls_add_up_to_a_snapshot(spark, folder):
     assert J.poll_increment(spark, later, "emp", "empno", *args, poll_id=3) == 5
     got = sorted((r.empno, r.ename) for r in spark.read.parquet(f"{folder}/emp").collect())
     assert got == sorted(map(tuple, later.collect()))
+
+
+def test_poll_retried_after_failing_before_the_cursor_write(spark, folder):
+    schema = "empno long, ename string"
+    args = (f"{folder}/emp", f"{folder}/cursors")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    J.poll_increment(spark, first, "emp", "empno", *args, poll_id=1)
+    later = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], schema)
+    # The second poll writes its batch, then dies before saving the cursor.
+    J.write_poll_batch(J.increment_rows(later, "empno", 2, 4), args[0], 2)
+    assert J.load_cursor(spark, args[1], "emp")["cursor"] == 2
+    assert J.poll_increment(spark, later, "emp", "empno", *args, poll_id=2) == 4
+    got = sorted((r.empno, r.ename) for r in spark.read.parquet(args[0]).collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c"), (4, "d")]
