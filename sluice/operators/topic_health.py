@@ -125,15 +125,40 @@ def partition_skew(env: DataFrame) -> DataFrame:
     )
 
 
+# Above this many topic partitions in one batch, the archive is restricted by a join with the
+# per-partition offset ranges instead of one filter predicate per partition.
+MAX_RANGE_PREDICATES = 1000
+
+
+def archive_window(archive: DataFrame, batch: DataFrame) -> DataFrame:
+    """The archive rows that can collide with a batch: same topic partition, offset in range.
+
+    One (min, max) offset pair per topic partition of the batch reaches the driver; with the
+    archive laid out by topic, the filter prunes folders by topic and row groups by offset.
+    """
+    bounds = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    rows = bounds.limit(MAX_RANGE_PREDICATES + 1).collect()
+    if not rows:
+        return archive.limit(0)
+    if len(rows) > MAX_RANGE_PREDICATES:
+        return archive.join(bounds, PART).where(F.col("offset").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
+    cond = None
+    for r in rows:
+        c = (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"])
+        cond = c if cond is None else cond | c
+    return archive.where(cond)
+
+
 def archive_merge(batch: DataFrame, archive: DataFrame | None) -> DataFrame:
     """Rows of ``batch`` whose identity is not yet in the archive, one per identity.
 
     Appending the result is an idempotent upsert: a batch merged again adds nothing, in any order.
+    Only the archive rows within the batch's offset ranges are read for the comparison.
     """
     ident = ["topic", "partition", "offset"]
     new = distinct_messages(batch)
     if archive is not None:
-        new = new.join(archive.select(*ident), ident, "left_anti")
+        new = new.join(archive_window(archive, batch).select(*ident), ident, "left_anti")
     return new.select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 

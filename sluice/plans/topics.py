@@ -104,9 +104,9 @@ def topic_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
     """
     path = f"{run_folder(spark, 'archive')}/topic_archive"
     env = topics(spark, root)
-    H.archive_merge(env, None).write.mode("errorifexists").parquet(path)
-    H.archive_merge(env, spark.read.parquet(path)).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    H.archive_merge(env, None).write.partitionBy("topic").mode("errorifexists").parquet(path)
+    H.archive_merge(env, spark.read.parquet(path)).write.partitionBy("topic").mode("append").parquet(path)
+    return spark.read.parquet(path).select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 
 def notes_sequence_check(

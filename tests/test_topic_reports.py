@@ -57,3 +57,18 @@ def test_partition_skew_top_key_ties_and_nulls(spark):
     rows = [row("t", 0, 0, 0, "b"), row("t", 0, 1, 0, "a"), row("t", 0, 2, 0, None), row("t", 0, 2, 0, None), row("t", 1, 0, 0, None)]
     got = {r.partition: (r.messages, r.share, r.top_key, r.top_key_messages, r.null_keys) for r in H.partition_skew(env(spark, rows)).collect()}
     assert got == {0: (3, 0.75, "a", 1, 1), 1: (1, 0.25, None, 0, 1)}
+
+
+def test_archive_merge_is_idempotent_in_any_order(spark, folder):
+    a = [row("t", 0, o, o, "k") for o in range(5)] + [row("u", 1, 0, 0)]
+    b = [row("t", 0, o, o, "k") for o in range(3, 9)] + [row("t", 0, 3, 3, "k")]
+    path = f"{folder}/archive"
+    for batch in (b, a, b, a):
+        df = env(spark, batch)
+        try:
+            current = spark.read.parquet(path)
+        except Exception:
+            current = None
+        H.archive_merge(df, current).write.partitionBy("topic").mode("append").parquet(path)
+    got = sorted((r.topic, r.partition, r.offset) for r in spark.read.parquet(path).collect())
+    assert got == sorted({("t", 0, o) for o in range(9)} | {("u", 1, 0)})
