@@ -87,7 +87,7 @@ def jdbc_bulk_poll(
     schema = registry(read_table(spark, root, "avro_schemas"), [202])[202]
     encoded = avro_encode(batch.select(*EMP_COLUMNS), schema, 202, EMP_COLUMNS)
     topic_publish(encoded.select("value"), f"{folder}/topics", topic)
-    return batch.select("poll_id", "topic", *EMP_COLUMNS)
+    return batch.select(F.col("poll_id").cast("bigint").alias("poll_id"), "topic", *EMP_COLUMNS)
 
 
 def jdbc_incremental_poll(
