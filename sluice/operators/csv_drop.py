@@ -139,3 +139,28 @@ def merge_latest(table: DataFrame, good: DataFrame) -> DataFrame:
     kept = table.select(*EMP_COLUMNS).join(latest.select("empno"), "empno", "left_anti")
     return kept.unionByName(latest)
 
+
+
+def redeliveries(lines: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """Files delivered more than once: deliveries, distinct contents, first and last arrival.
+
+    A delivery's content is fingerprinted by SHA-256 over its lines in line order; a file's lines
+    are gathered in one group, which a single delivered file bounds.
+    """
+    per_delivery = (
+        lines.where(name_matches(F.col("file_name"), pattern))
+        .groupBy(*DELIVERY)
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
+        .select(*DELIVERY, F.sha2(F.concat_ws("\n", F.transform("_lines", lambda x: x["line"])), 256).alias("_digest"))
+    )
+    return (
+        per_delivery.groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct("_digest").alias("contents"),
+            F.min("arrived_at").alias("first_arrived_at"),
+            F.max("arrived_at").alias("last_arrived_at"),
+        )
+        .where(F.col("deliveries") > 1)
+        .withColumn("changed", F.col("contents") > 1)
+    )

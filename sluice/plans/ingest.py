@@ -50,6 +50,11 @@ def csv_drop_rows(spark: SparkSession, root: str, pattern: str = CD.DEFAULT_PATT
     return good.select("file_name", "line_no", *EMP_COLUMNS)
 
 
+def csv_drop_redeliveries(spark: SparkSession, root: str, pattern: str = CD.DEFAULT_PATTERN) -> DataFrame:
+    """Matching CSV files delivered more than once, and whether their content changed."""
+    return CD.redeliveries(csv_lines(spark, root), pattern)
+
+
 def emp_csv_merge(spark: SparkSession, root: str, pattern: str = CD.DEFAULT_PATTERN) -> DataFrame:
     """The emp table with accepted CSV rows upserted by employee number, latest delivery winning.
 
@@ -224,6 +229,14 @@ SELECT d.name AS schema_name, t.tbl_name, 'mysql-01-' || t.tbl_name AS topic
 FROM meta_tbls t JOIN meta_dbs d USING (db_id) WHERE d.name = 'hive'
 """
 
+CSV_REDELIVERIES_SQL = """
+WITH d AS (SELECT file_name, arrived_at, sha256(string_agg(line, chr(10) ORDER BY line_no)) AS digest
+           FROM emp_csv_lines WHERE regexp_full_match(file_name, '.*\\.csv') GROUP BY file_name, arrived_at)
+SELECT file_name, count(*) AS deliveries, count(DISTINCT digest) AS contents,
+       min(arrived_at) AS first_arrived_at, max(arrived_at) AS last_arrived_at, count(DISTINCT digest) > 1 AS changed
+FROM d GROUP BY file_name HAVING count(*) > 1
+"""
+
 KEY_CONFLICTS_SQL = """
 WITH r AS (SELECT empno, ename, job, mgr, hiredate, sal, comm, deptno, count(*) AS n FROM employees GROUP BY ALL),
 k AS (SELECT empno, sum(n) AS rows, count(*) AS distinct_rows,
