@@ -7,6 +7,7 @@ T_OLD = dt.datetime(2026, 1, 1)
 
 
 def test_publish_keeps_descriptions_and_absent_nodes(spark):
+    # Made-up graph nodes, one description edited by hand.
     current = spark.createDataFrame(
         [("k/t", "Table", "t", None, "old_tag", T_OLD), ("k/t/_description", "Description", None, "edited by hand", "old_tag", T_OLD),
          ("k/gone", "Table", "gone", None, "hive_metadata_old", T_OLD), ("k/t/c", "Column", "c", "int", "old_tag", T_OLD)],

@@ -22,6 +22,7 @@ def test_lenient_int_reasons(spark):
 
 
 def test_utf8_text_replaces_invalid_bytes(spark):
+    # Deliberately invalid UTF-8, made up for the test.
     df = spark.createDataFrame([(bytearray(b"a\xffb"),), (None,), (bytearray(b""),)], "b binary")
     assert [r[0] for r in df.select(utf8_text("b")).collect()] == ["a�b", None, ""]
 

@@ -7,6 +7,9 @@ from sluice.sources.topics import ENVELOPE_SCHEMA
 T0 = dt.datetime(2026, 3, 1)
 
 
+# Envelopes below are made up for the tests.
+
+
 def env(spark, rows):
     return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
 
