@@ -21,7 +21,7 @@ def split_csv(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field without its enclosing double quotes, doubled quotes inside made single."""
-    quoted = field.rlike('^".*"$') & (F.length(field) >= 2)
+    quoted = field.rlike('(?s)^".*"\\z') & (F.length(field) >= 2)
     inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
@@ -31,7 +31,7 @@ def empty_to_null(field: Column) -> Column:
 
 
 def is_integer_text(field: Column) -> Column:
-    return field.rlike(r"^[+-]?[0-9]+$")
+    return field.rlike(r"^[+-]?[0-9]+\z")
 
 
 def integer_or_empty(field: Column, bits: int = 64) -> tuple[Column, Column]:
@@ -44,7 +44,7 @@ def integer_or_empty(field: Column, bits: int = 64) -> tuple[Column, Column]:
 
 def decimal_or_empty(field: Column, precision: int = 7, scale: int = 2) -> tuple[Column, Column]:
     """(valid, value): empty gives NULL and is valid; otherwise a plain decimal that fits exactly."""
-    shape = field.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+    shape = field.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
     fraction = F.regexp_replace(F.regexp_extract(field, r"\.([0-9]*)$", 1), "0+$", "")
     value = F.when(shape & (F.length(fraction) <= scale), field.try_cast(f"decimal({precision},{scale})"))
     valid = (field == "") | value.isNotNull()
@@ -57,7 +57,7 @@ def day_month_year(field: Column, pivot: int = 70) -> Column:
     Day and month take exactly two digits, nothing surrounds the date, and the calendar date
     must exist.
     """
-    pattern = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}|[0-9]{2})$"
+    pattern = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}|[0-9]{2})\z"
     ok = field.rlike(pattern)
     day = F.regexp_extract(field, pattern, 1)
     month = F.regexp_extract(field, pattern, 2)

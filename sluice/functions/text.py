@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\r\x0b\x0c"
 
 # Optional sign, then digits with an optional fraction, or a bare fraction.
-LENIENT_NUMBER = r"^([+-]?)([0-9]*)(\.[0-9]*)?$"
+LENIENT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+# The sign and whole-number digits at the front of such text.
+WHOLE_PART = r"^[+-]?[0-9]*"
 
 INT32_MIN = -(2**31)
 INT32_MAX = 2**31 - 1
@@ -36,7 +38,7 @@ def unicode_trim(c: Column | str) -> Column:
 
 def is_lenient_number(text: Column) -> Column:
     """Sign, digits and an optional fraction, with at least one digit ('7.', '.5' pass; '.' fails)."""
-    return text.rlike(LENIENT_NUMBER) & text.rlike("[0-9]")
+    return text.rlike(LENIENT_NUMBER)
 
 
 def lenient_int(c: Column | str) -> Column:
@@ -47,10 +49,9 @@ def lenient_int(c: Column | str) -> Column:
     non-ASCII digits, out-of-range numbers, NULL) is NULL.
     """
     text = ascii_trim(_col(c))
-    sign = F.regexp_extract(text, LENIENT_NUMBER, 1)
-    digits = F.regexp_extract(text, LENIENT_NUMBER, 2)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    value = whole.try_cast("bigint")
+    whole = F.regexp_extract(text, WHOLE_PART, 0)
+    # '.5' and '-.5' have no whole digits: they truncate to zero.
+    value = F.when(whole.rlike("[0-9]$"), whole.try_cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     return F.when(
         is_lenient_number(text) & value.between(INT32_MIN, INT32_MAX), value
     ).cast("bigint")

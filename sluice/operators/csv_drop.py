@@ -20,7 +20,7 @@ DELIVERY = ["file_name", "arrived_at"]
 
 def name_matches(file_name: Column, pattern: str = DEFAULT_PATTERN) -> Column:
     """Whole, case-sensitive match of a file name against a regular expression."""
-    return file_name.rlike(f"^(?:{pattern})$")
+    return file_name.rlike(f"^(?:{pattern})\\z")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
