@@ -12,6 +12,11 @@ from sluice.functions import sql_text as S
 from sluice.functions.text import lenient_int
 
 SETTINGS = settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+FEW = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+
+
+def _sort_key(row):
+    return tuple((v is None, v if v is not None else 0) for v in row)
 
 
 def py_lenient(s):
@@ -75,3 +80,55 @@ def test_sql_rules_match_python(spark, texts):
         assert n == py_normalize(t)
         assert refs == py_refs(n)
         assert ctes == py_ctes(n)
+
+
+EMP_SCHEMA = (
+    '{"type": "record", "name": "emp", "fields": [{"name": "empno", "type": "long"}, '
+    '{"name": "ename", "type": ["null", "string"]}, {"name": "hiredate", "type": ["null", {"type": "int", "logicalType": "date"}]}, '
+    '{"name": "sal", "type": ["null", {"type": "bytes", "logicalType": "decimal", "precision": 7, "scale": 2}]}, '
+    '{"name": "deptno", "type": ["null", "int"]}]}'
+)
+
+emp_rows = st.tuples(
+    st.integers(min_value=-(2**63), max_value=2**63 - 1),
+    st.one_of(st.none(), st.text(max_size=12)),
+    st.one_of(st.none(), st.dates()),
+    st.one_of(st.none(), st.decimals(min_value="-99999.99", max_value="99999.99", places=2, allow_nan=False)),
+    st.one_of(st.none(), st.integers(min_value=-(2**31), max_value=2**31 - 1)),
+)
+
+
+@FEW
+@given(st.lists(emp_rows, min_size=1, max_size=25))
+def test_avro_round_trip_through_spark(spark, rows):
+    from sluice.functions.avro import avro_decode, avro_encode
+
+    df = spark.createDataFrame(rows, "empno long, ename string, hiredate date, sal decimal(7,2), deptno int")
+    cols = ["empno", "ename", "hiredate", "sal", "deptno"]
+    decoded = avro_decode(avro_encode(df, EMP_SCHEMA, 5, cols).select("value"), {5: EMP_SCHEMA}).collect()
+    assert all(r.decoded for r in decoded)
+    assert sorted((tuple(r[c] for c in cols) for r in decoded), key=_sort_key) == sorted(rows, key=_sort_key)
+
+
+# Any character up to U+FFFF, control characters included.
+printable = st.text(alphabet=st.characters(max_codepoint=0xFFFF, blacklist_categories=("Cs",)) | st.sampled_from("\n\t'\"\\"), max_size=15)
+
+
+@FEW
+@given(st.lists(st.tuples(printable, printable, printable), min_size=1, max_size=15))
+def test_printed_records_parse_back(spark, values):
+    from pyspark.sql import types as T
+
+    from sluice.functions.json_events import json_from_quoted
+
+    # Records printed the way Python prints a dict, made up for the test.
+    texts = [str({"Name": a, "ID": b, "Contact": {"Email": c}}) for a, b, c in values]
+    schema = T.StructType([
+        T.StructField("Name", T.StringType()), T.StructField("ID", T.StringType()),
+        T.StructField("Contact", T.StructType([T.StructField("Email", T.StringType())])),
+    ])
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = df.select(json_from_quoted(F.col("t"), schema).alias("r")).collect()
+    for (a, b, c), r in zip(values, out):
+        assert r.r["_corrupt_record"] is None
+        assert (r.r["Name"], r.r["ID"], r.r["Contact"]["Email"]) == (a, b, c)
