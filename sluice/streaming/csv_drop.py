@@ -33,15 +33,16 @@ def drop_lines(files: DataFrame) -> DataFrame:
     ).select("file_name", "arrived_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream every file below ``folder/<delivery>/`` as whole text with file metadata."""
-    return (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("basePath", folder)
-        .load(f"{folder}/*/*")
-        .select("value", "_metadata")
-    )
+def read_drop_folder(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Stream every file below ``folder/<delivery>/`` as whole text with file metadata.
+
+    With ``archive``, Spark moves each file there once its batch has committed (it may trail by
+    one batch); the ledger, not the folder, is the record of what was ingested.
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true").option("basePath", folder)
+    if archive:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive)
+    return reader.load(f"{folder}/*/*").select("value", "_metadata")
 
 
 def ingest_drop_folder(
@@ -53,9 +54,10 @@ def ingest_drop_folder(
     checkpoint: str,
     pattern: str = CD.DEFAULT_PATTERN,
     interval: str | None = None,
+    archive: str | None = None,
 ) -> StreamingQuery:
     """Run the drop-folder ingestion; returns the query (finished when ``interval`` is None)."""
-    lines = drop_lines(read_drop_folder(spark, folder))
+    lines = drop_lines(read_drop_folder(spark, folder, archive))
 
     def batch_write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
