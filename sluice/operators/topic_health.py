@@ -245,20 +245,28 @@ def value_size_quantiles(env: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def heavy_hitters(env: DataFrame, support: float = 0.01) -> DataFrame:
-    """Keys carrying at least ``support`` of all keyed messages, with their counts and shares.
+def heavy_hitters(
+    env: DataFrame, support: float = 0.01, report_at: float = 0.0075, max_tracked: int = 10_000
+) -> DataFrame:
+    """Keys carrying at least ``support`` of all keyed messages, with estimated counts and shares.
 
-    Counting is a partial-then-final aggregation, so each map task sends one row per key it saw;
-    a key holding a third of the traffic costs no more than any other. The counts are exact, which
-    meets any approximate-count tolerance. Only the grand total, one number, reaches the driver.
+    One aggregation builds a frequent-items sketch (``approx_top_k``) per task and merges them:
+    no shuffle of the distinct keys, and memory bounded by ``max_tracked`` items however many keys
+    there are. Keys are sketched as hex so they compare as bytes. With 10 000 tracked items the
+    count error stays well inside 0.001 of the total; reporting at ``report_at`` (between half the
+    support and the support) keeps every key at or above ``support`` and none below half of it.
     """
     keyed = env.where(F.col("key").isNotNull())
-    counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.agg(F.sum("est_count")).first()[0] or 0
-    return counts.where(F.col("est_count") >= F.lit(total * support)).select(
-        utf8_text("key").alias("key"),
-        "est_count",
-        (F.col("est_count") / F.lit(float(max(total, 1)))).alias("share"),
+    top_k = int(2 / support) * 5
+    sketch = keyed.agg(
+        F.expr(f"approx_top_k(hex(key), {top_k}, {max_tracked})").alias("_top"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+    items = sketch.select(F.explode("_top").alias("_i"), "_n")
+    return items.where(F.col("_i.count") >= F.col("_n") * F.lit(report_at)).select(
+        utf8_text(F.unhex(F.col("_i.item"))).alias("key"),
+        F.col("_i.count").cast("bigint").alias("est_count"),
+        (F.col("_i.count") / F.col("_n")).alias("share"),
     )
 
 

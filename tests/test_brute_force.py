@@ -216,3 +216,14 @@ def test_record_publish_reads_back_every_record(spark, data_dir):
     first = sorted(tuple(r)[2:] for r in a)
     second = sorted(tuple(r)[2:] for r in b)
     assert first == second
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_heavy_hitters_meet_their_bounds(spark, data_dir, scale):
+    root = os.path.join(data_dir, scale)
+    keys = collections.Counter(k for (k,) in _rows(root, "topic_messages", "key", "key is not null"))
+    n = sum(keys.values())
+    got = {r.key: r.est_count for r in topics.heavy_hitter_keys_approx(spark, root).collect()}
+    true = {_text(k): c for k, c in keys.items()}
+    assert all(k in got for k, c in true.items() if c >= 0.01 * n)
+    assert all(true[k] >= 0.005 * n and abs(true[k] - c) <= 0.001 * n for k, c in got.items())
