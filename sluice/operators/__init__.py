@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame transforms that make up the jobs."""

@@ -9,6 +9,7 @@ a DataFrame, so a JDBC reader (``sluice.sources.jdbc.jdbc_table``) drops in for
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from sluice.sources.tables import read_table
 from sluice.sources.topics import topic_publish
 
 EMP_COLUMNS = CD.EMP_COLUMNS
+LOG = logging.getLogger("sluice")
 
 
 def csv_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -171,13 +173,14 @@ def route_source_tables(
 ) -> DataFrame:
     """Tables of one catalog (and allow-list, if given) with the topic each one goes to.
 
-    Allow-list names that match no table are reported on standard output, not routed.
+    Allow-list names that match no table are reported as a warning on the ``sluice`` logger and
+    not routed; ``unrouted_names`` returns them.
     """
     tables = _table_list(spark, root)
     if allow is not None:
         missing = unrouted_names(spark, tables, catalog, allow)
         if missing:
-            print(f"allow-list names not in catalog {catalog!r}: {sorted(missing)}")
+            LOG.warning("allow-list names not in catalog %r: %s", catalog, sorted(missing))
     return J.route_tables(tables, prefix, catalog, allow)
 
 

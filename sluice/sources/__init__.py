@@ -1,0 +1 @@
+"""Readers and writers at the edges: topics, JDBC tables and polls, Parquet tables, generators."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs with checkpointed, restartable sinks."""
