@@ -14,9 +14,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.functions.avro import avro_encode, registry
+from sluice.functions.avro import avro_encode, registry, rows_to_messages
 from sluice.operators import csv_drop as CD
 from sluice.operators import emp as EMP
+from sluice.operators.records import table_load
 from sluice.session import run_folder
 from sluice.sources import jdbc as J
 from sluice.sources.tables import read_table
@@ -156,6 +157,27 @@ def jdbc_incremental_by_date_poll(
     )
 
 
+def emp_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """Append the emp rows to a typed emp table under its NOT NULL and length limits; read back.
+
+    ``empno`` must be present, ``ename`` at most 10 and ``job`` at most 9 characters; a row that
+    breaks a limit fails the load, as the database would reject the insert. Duplicates stay.
+    """
+    path = f"{run_folder(spark, 'tables')}/emp"
+    table_load(_emp(spark, root), path, not_null=["empno"], max_length={"ename": 10, "job": 9})
+    return spark.read.parquet(path)
+
+
+def emp_rows_to_messages(spark: SparkSession, root: str, schema_id: int = 900, key: str = "empno") -> DataFrame:
+    """The emp rows as connector messages: key as text, value framed Avro under a derived schema.
+
+    The schema is derived from the table's own columns, as a source connector does; ``value_hex``
+    is the message in lower-case hex.
+    """
+    msgs = rows_to_messages(_emp(spark, root), schema_id, "emp", key=key)
+    return msgs.select(F.col("key").cast("string").alias("key"), F.lower(F.hex("value")).alias("value_hex"))
+
+
 # ---- routing and emp checks ----------------------------------------------------------------
 
 
@@ -232,6 +254,8 @@ SELECT d.name AS schema_name, t.tbl_name, 'mysql-01-' || t.tbl_name AS topic
 FROM meta_tbls t JOIN meta_dbs d USING (db_id) WHERE d.name = 'hive'
 """
 
+EMP_TABLE_LOAD_SQL = "SELECT empno, ename, job, mgr, hiredate, sal, comm, deptno FROM employees"
+
 CSV_REDELIVERIES_SQL = """
 WITH d AS (SELECT file_name, arrived_at, sha256(string_agg(line, chr(10) ORDER BY line_no)) AS digest
            FROM emp_csv_lines WHERE regexp_full_match(file_name, '.*\\.csv') GROUP BY file_name, arrived_at)

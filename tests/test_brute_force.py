@@ -227,3 +227,14 @@ def test_heavy_hitters_meet_their_bounds(spark, data_dir, scale):
     true = {_text(k): c for k, c in keys.items()}
     assert all(k in got for k, c in true.items() if c >= 0.01 * n)
     assert all(true[k] >= 0.005 * n and abs(true[k] - c) <= 0.001 * n for k, c in got.items())
+
+
+def test_emp_rows_to_messages_round_trip(spark, data_dir):
+    from sluice.functions.avro import avro_schema_for
+
+    root = os.path.join(data_dir, "odd")
+    emp = spark.read.parquet(f"{root}/employees.parquet").select("empno", "ename", "job", "mgr", "hiredate", "sal", "comm", "deptno")
+    dec = codec.compile_decoder(avro_schema_for(emp.schema, "emp"))
+    got = collections.Counter((r.key, dec(bytes.fromhex(r.value_hex)[5:])) for r in ingest.emp_rows_to_messages(spark, root).collect())
+    want = collections.Counter((str(r.empno), tuple(r)) for r in emp.collect())
+    assert got == want
