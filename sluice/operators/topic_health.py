@@ -167,7 +167,8 @@ def sequence_check(
 ) -> DataFrame:
     """Numbers in ``[first, last]`` that never arrived or arrived repeatedly; strays and malformed."""
     text = utf8_text("value")
-    pattern = "^" + "".join("\\" + ch if not ch.isalnum() and ch != " " else ch for ch in prefix) + r"([0-9]+)\z"
+    # The prefix is matched literally (quoted), then decimal digits to the end of the text.
+    pattern = r"^\Q" + prefix.replace("\\E", "\\E\\\\E\\Q") + r"\E([0-9]+)\z"
     numbered = text.rlike(pattern)
     number = F.when(numbered, F.regexp_extract(text, pattern, 1).try_cast("bigint"))
     msgs = distinct_messages(env.select("topic", "partition", "offset", "value"))
