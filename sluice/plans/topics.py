@@ -233,3 +233,33 @@ SIZE_QUANTILE_ROWS_SQL = """
 SELECT topic, count(*) AS rows, max(octet_length(value)) AS max_size
 FROM topic_messages WHERE value IS NOT NULL GROUP BY topic
 """
+
+ARCHIVE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp", timestampType FROM topic_messages
+"""
+
+HOURLY_COUNTS_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 hour, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 hour, "timestamp") + INTERVAL 1 hour AS window_end, count(*) AS messages
+FROM topic_messages GROUP BY ALL
+"""
+
+DEDUP_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM topic_messages
+"""
+
+RUNNING_TOTALS_SQL = f"""
+WITH t AS (SELECT decode(key) AS key, {_ASCII_TRIM.format(c='decode(value)')} AS s
+           FROM topic_messages WHERE topic = 'meter-readings')
+SELECT key, count(*) AS messages, sum({_LENIENT_INT.format(s='s')}) AS value_total FROM t GROUP BY key
+"""
+
+SCHEMA_ID_USAGE_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", hex(value) AS h FROM topic_messages
+           WHERE topic IN ('employee-info', 'db-emp') AND octet_length(value) >= 5),
+f AS (SELECT topic, ('0x' || substr(h, 1, 2))::INTEGER AS magic, ('0x' || substr(h, 3, 8))::BIGINT AS u FROM m)
+SELECT topic, magic, (CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END)::INTEGER AS schema_id,
+       count(*) AS messages,
+       (CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) IN (SELECT schema_id FROM avro_schemas) AS registered
+FROM f GROUP BY topic, magic, u
+"""
