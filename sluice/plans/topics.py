@@ -263,3 +263,11 @@ SELECT topic, magic, (CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END):
        (CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) IN (SELECT schema_id FROM avro_schemas) AS registered
 FROM f GROUP BY topic, magic, u
 """
+
+AUDIT_BASE64_SQL = """
+SELECT decode(key) AS key, to_base64(value) AS value, topic, CAST("partition" AS VARCHAR) AS "partition",
+       CAST("offset" AS VARCHAR) AS "offset",
+       regexp_replace(strftime("timestamp", '%Y-%m-%d %H:%M:%S.%f'), '\\.?0+$', '') AS "timestamp",
+       CAST(timestampType AS VARCHAR) AS timestampType
+FROM topic_messages WHERE topic = 'db-emp'
+"""
