@@ -13,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.functions.avro import avro_encode, registry, rows_to_messages
 from sluice.operators import csv_drop as CD
@@ -20,7 +21,7 @@ from sluice.operators import emp as EMP
 from sluice.operators.records import table_load
 from sluice.session import run_folder
 from sluice.sources import jdbc as J
-from sluice.sources.tables import read_table
+from sluice.sources.tables import read_back, read_table
 from sluice.sources.topics import topic_publish
 
 EMP_COLUMNS = CD.EMP_COLUMNS
@@ -74,12 +75,21 @@ def emp_csv_merge(spark: SparkSession, root: str, pattern: str = CD.DEFAULT_PATT
 # ---- polls of the emp table ----------------------------------------------------------------
 
 
+def _with_poll_id(rows: DataFrame) -> T.StructType:
+    return T.StructType(list(rows.schema.fields) + [T.StructField("poll_id", T.LongType())])
+
+
 def _emp(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "employees").select(*EMP_COLUMNS)
 
 
 def jdbc_bulk_poll(
-    spark: SparkSession, root: str, prefix: str = "mysql-01-", poll_id: int = 1, table: str = "emp"
+    spark: SparkSession,
+    root: str,
+    prefix: str = "mysql-01-",
+    poll_id: int = 1,
+    table: str = "emp",
+    schema_id: int = 202,
 ) -> DataFrame:
     """One bulk poll: every row of the table, as poll batch ``poll_id`` of topic prefix + table.
 
@@ -91,9 +101,14 @@ def jdbc_bulk_poll(
     rows = _emp(spark, root).withColumn("topic", F.lit(topic))
     folder = run_folder(spark, "polls")
     J.write_poll_batch(rows, f"{folder}/{table}", poll_id)
-    batch = spark.read.parquet(f"{folder}/{table}").where(F.col("poll_id") == poll_id)
-    schema = registry(read_table(spark, root, "avro_schemas"), [202])[202]
-    encoded = avro_encode(batch.select(*EMP_COLUMNS), schema, 202, EMP_COLUMNS)
+    batch = read_back(spark, f"{folder}/{table}", _with_poll_id(rows)).where(F.col("poll_id") == poll_id)
+    registered = registry(read_table(spark, root, "avro_schemas"), [schema_id])
+    rows_only = batch.select(*EMP_COLUMNS)
+    if schema_id in registered:
+        encoded = avro_encode(rows_only, registered[schema_id], schema_id, EMP_COLUMNS)
+    else:
+        # Without a registered row schema, derive one from the table, as a connector does.
+        encoded = rows_to_messages(rows_only, schema_id, table)
     topic_publish(encoded.select("value"), f"{folder}/topics", topic)
     return batch.select(F.col("poll_id").cast("bigint").alias("poll_id"), "topic", *EMP_COLUMNS)
 
@@ -119,7 +134,7 @@ def jdbc_incremental_poll(
     poll_id = 1
     J.write_poll_batch(rows, f"{folder}/{table}", poll_id)
     J.save_cursor(spark, f"{folder}/cursors", table, poll_id, {"cursor": next_cursor})
-    batch = spark.read.parquet(f"{folder}/{table}").where(F.col("poll_id") == poll_id)
+    batch = read_back(spark, f"{folder}/{table}", _with_poll_id(rows)).where(F.col("poll_id") == poll_id)
     return batch.select(
         "topic", *EMP_COLUMNS, F.lit(next_cursor).cast("bigint").alias("next_cursor")
     )
@@ -149,7 +164,7 @@ def jdbc_incremental_by_date_poll(
         1,
         {"cursor_date": nxt[0] if nxt else None, "cursor_key": nxt[1] if nxt else None},
     )
-    batch = spark.read.parquet(f"{folder}/{table}").where(F.col("poll_id") == 1)
+    batch = read_back(spark, f"{folder}/{table}", _with_poll_id(rows)).where(F.col("poll_id") == 1)
     return batch.select(
         *EMP_COLUMNS,
         F.lit(nxt[0] if nxt else None).cast("date").alias("next_date"),

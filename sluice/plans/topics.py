@@ -13,8 +13,8 @@ from sluice.functions.text import utf8_text
 from sluice.operators import audit as A
 from sluice.operators import topic_health as H
 from sluice.session import run_folder
-from sluice.sources.tables import table_path
-from sluice.sources.topics import topic_scan
+from sluice.sources.tables import read_back, table_path
+from sluice.sources.topics import ENVELOPE_SCHEMA, topic_scan
 
 TOPICS_TABLE = "topic_messages"
 
@@ -105,8 +105,10 @@ def topic_archive_upsert(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_folder(spark, 'archive')}/topic_archive"
     env = topics(spark, root)
     H.archive_merge(env, None).write.partitionBy("topic").mode("errorifexists").parquet(path)
-    H.archive_merge(env, spark.read.parquet(path)).write.partitionBy("topic").mode("append").parquet(path)
-    return spark.read.parquet(path).select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
+    H.archive_merge(env, read_back(spark, path, ENVELOPE_SCHEMA)).write.partitionBy("topic").mode("append").parquet(path)
+    return read_back(spark, path, ENVELOPE_SCHEMA).select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "timestampType"
+    )
 
 
 def notes_sequence_check(

@@ -13,6 +13,7 @@ other table source.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,22 +108,30 @@ def write_poll_batch(rows: DataFrame, target: str, poll_id: int, fmt: str = "par
     )
 
 
+CURSOR_SCHEMA = "source string, poll_id bigint, cursor string, saved_at timestamp"
+
+
 def save_cursor(spark: SparkSession, cursor_table: str, source: str, poll_id: int, cursor: dict) -> None:
-    """Append the cursor reached by a poll; call only after the poll's rows are written."""
-    row = {"source": source, "poll_id": int(poll_id), **{k: v for k, v in cursor.items()}}
-    spark.createDataFrame([row]).withColumn("saved_at", F.current_timestamp()).write.mode(
-        "append"
-    ).parquet(cursor_table)
+    """Append the cursor reached by a poll; call only after the poll's rows are written.
+
+    The cursor values are kept as JSON text (dates as ISO text), so one cursor table serves any
+    cursor shape, NULL cursors included.
+    """
+    text = json.dumps({k: v.isoformat() if isinstance(v, dt.date) else v for k, v in cursor.items()})
+    row = [(source, int(poll_id), text, dt.datetime.now(dt.timezone.utc))]
+    spark.createDataFrame(row, CURSOR_SCHEMA).write.mode("append").parquet(cursor_table)
 
 
 def load_cursor(spark: SparkSession, cursor_table: str, source: str) -> dict | None:
     """The cursor saved by the latest poll of a source, or None before the first poll."""
     try:
-        saved = spark.read.parquet(cursor_table)
-    except Exception:
+        saved = spark.read.schema(CURSOR_SCHEMA).parquet(cursor_table)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         return None
     last = saved.where(F.col("source") == source).orderBy(F.col("poll_id").desc()).limit(1).collect()
-    return last[0].asDict() if last else None
+    return json.loads(last[0]["cursor"]) if last else None
 
 
 def jdbc_snapshot(
