@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
+# Above this many topic partitions, per-partition tables are joined, not broadcast.
+MAX_BROADCAST_PARTITIONS = 100_000
+
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -188,7 +191,9 @@ def topic_publish(
         F.lit(0).alias("timestampType"),
     )
     if present is not None:
-        out = out.join(F.broadcast(present), "partition", "left")
+        # One row per topic partition; broadcast it only when that count is confirmed small.
+        small = present.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS
+        out = out.join(F.broadcast(present) if small else present, "partition", "left")
     else:
         out = out.withColumn("_base", F.lit(0))
     out = out.withColumn("offset", F.col("_rel") + F.coalesce(F.col("_base"), F.lit(0)))
