@@ -48,7 +48,9 @@ def audit_create(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
     try:
         spark.read.format(fmt).load(path).schema
         return False
-    except Exception:
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
         spark.createDataFrame([], AUDIT_SCHEMA).write.format(fmt).mode("errorifexists").save(path)
         return True
 

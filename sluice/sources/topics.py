@@ -159,7 +159,10 @@ def topic_publish(
     ts = F.lit(published_at).cast("timestamp") if published_at else F.current_timestamp()
     try:
         existing = df.sparkSession.read.format(fmt).load(sink).where(F.col("topic") == topic)
-    except Exception:
+    except Exception as exc:
+        # A topic that does not exist yet starts at offset 0.
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
         existing = None
     if "seq" not in df.columns:
         end = existing.agg(F.max("offset")).first()[0] if existing is not None else None
