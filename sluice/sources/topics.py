@@ -53,12 +53,15 @@ def _restrict(df: DataFrame, topics: list[str] | None) -> DataFrame:
 
 def topic_scan(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     topics: str | Iterable[str] | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Bounded read of everything present in the topics (all topics when ``topics`` is None)."""
+    """Bounded read of everything present in the topics (all topics when ``topics`` is None).
+
+    ``source`` is the landed table's path; Kafka reads take no path (pass None).
+    """
     names = _topics(topics)
     opts = dict(options or {})
     if fmt == "kafka":
@@ -72,7 +75,7 @@ def topic_scan(
 
 def topic_stream(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     topics: str | Iterable[str] | None = None,
     start: str = "latest",
     fmt: str = "parquet",
@@ -111,7 +114,7 @@ def _stream_path(source: str) -> tuple[str, str | None]:
 
 def topic_replay(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     topics: str | Iterable[str] | None = None,
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
