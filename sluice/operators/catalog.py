@@ -95,16 +95,33 @@ def nodes(rows: DataFrame, tag: str = TAG) -> DataFrame:
     tkey = table_key(F.col("schema_name"), F.col("table_name"))
     ckey = F.concat(tkey, F.lit("/"), F.col("column_name"))
     null = F.lit(None).cast("string")
-    schema_n = rows.select(schema_key(F.col("schema_name")).alias("key"), F.lit("Schema").alias("label"), F.col("schema_name").alias("name"), null.alias("detail"), F.lit(0).alias("_rank"))
-    table_n = rows.select(tkey.alias("key"), F.lit("Table").alias("label"), F.col("table_name").alias("name"), null.alias("detail"), F.lit(0).alias("_rank"))
-    col_n = rows.select(ckey.alias("key"), F.lit("Column").alias("label"), F.col("column_name").alias("name"), F.col("column_type").alias("detail"), F.col("is_partition").cast("int").alias("_rank"))
-    tdesc = rows.where(has_text(F.col("table_description"))).select(
-        F.concat(tkey, F.lit("/_description")).alias("key"), F.lit("Description").alias("label"), null.alias("name"), F.col("table_description").alias("detail"), F.lit(0).alias("_rank")
-    )
-    cdesc = rows.where(has_text(F.col("column_description"))).select(
-        F.concat(ckey, F.lit("/_description")).alias("key"), F.lit("Description").alias("label"), null.alias("name"), F.col("column_description").alias("detail"), F.col("is_partition").cast("int").alias("_rank")
+    partition_rank = F.col("is_partition").cast("int")
+
+    def node(df: DataFrame, key: Column, label: str, name: Column, detail: Column, rank: Column) -> DataFrame:
+        return df.select(
+            key.alias("key"),
+            F.lit(label).alias("label"),
+            name.alias("name"),
+            detail.alias("detail"),
+            rank.alias("_rank"),
+        )
+
+    zero = F.lit(0)
+    table_described = rows.where(has_text(F.col("table_description")))
+    column_described = rows.where(has_text(F.col("column_description")))
+    allnodes = (
+        node(rows, schema_key(F.col("schema_name")), "Schema", F.col("schema_name"), null, zero)
+        .unionByName(node(rows, tkey, "Table", F.col("table_name"), null, zero))
+        .unionByName(node(rows, ckey, "Column", F.col("column_name"), F.col("column_type"), partition_rank))
+        .unionByName(
+            node(table_described, F.concat(tkey, F.lit("/_description")), "Description", null,
+                 F.col("table_description"), zero)
+        )
+        .unionByName(
+            node(column_described, F.concat(ckey, F.lit("/_description")), "Description", null,
+                 F.col("column_description"), partition_rank)
+        )
     )
-    allnodes = schema_n.unionByName(table_n).unionByName(col_n).unionByName(tdesc).unionByName(cdesc)
     # A data column and a partition column of the same name share a key; the data column wins.
     best = allnodes.groupBy("key").agg(F.min(F.struct("_rank", "label", "name", "detail")).alias("_b"))
     return best.select("key", "_b.label", "_b.name", "_b.detail", F.lit(tag).alias("publish_tag"))
