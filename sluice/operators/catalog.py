@@ -211,7 +211,11 @@ def stale_tables(published: DataFrame, new: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("columns_published"))
     )
     return tables.join(cols, "key", "left").select(
-        "key", "name", "publish_tag", "published_at", F.coalesce("columns_published", F.lit(0)).cast("bigint").alias("columns_published")
+        "key",
+        "name",
+        "publish_tag",
+        "published_at",
+        F.coalesce("columns_published", F.lit(0)).cast("bigint").alias("columns_published"),
     )
 
 
@@ -283,7 +287,9 @@ def search_documents(rows: DataFrame) -> DataFrame:
         "table_type",
         "description",
         F.transform("_cols", lambda c: c["column_name"]).alias("column_names"),
-        F.transform(F.filter("_cols", lambda c: has_text(c["column_description"])), lambda c: c["column_description"]).alias("column_descriptions"),
+        F.transform(
+            F.filter("_cols", lambda c: has_text(c["column_description"])), lambda c: c["column_description"]
+        ).alias("column_descriptions"),
         "total_columns",
     )
 

@@ -74,9 +74,9 @@ def summary(log: DataFrame) -> DataFrame:
         F.array_except(S.summary_names(F.col("stmt"), S.SOURCE_NAME, True), ctes).alias("src"),
         F.array_except(S.summary_names(F.col("stmt"), S.TARGET_NAME, False), ctes).alias("tgt"),
     )
-    roles = named.select("object_name", F.explode("src").alias("table_name"), F.lit(1).alias("s"), F.lit(0).alias("t")).unionByName(
-        named.select("object_name", F.explode("tgt").alias("table_name"), F.lit(0).alias("s"), F.lit(1).alias("t"))
-    )
+    sources = named.select("object_name", F.explode("src").alias("table_name"), F.lit(1).alias("s"), F.lit(0).alias("t"))
+    targets = named.select("object_name", F.explode("tgt").alias("table_name"), F.lit(0).alias("s"), F.lit(1).alias("t"))
+    roles = sources.unionByName(targets)
     agg = roles.groupBy("object_name", "table_name").agg(F.max("s").alias("s"), F.max("t").alias("t"))
     role = F.when((F.col("s") == 1) & (F.col("t") == 1), "both").when(F.col("s") == 1, "source").otherwise("target")
     return agg.select("object_name", "table_name", role.alias("role"))
@@ -159,7 +159,9 @@ def downstream_impact(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def cycles(edges: DataFrame) -> DataFrame:
     """Names that reach themselves, the shortest cycle length and their strongly connected group."""
     reach = graph.reachability(graph_edges(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    on_cycle = reach.where(F.col("src") == F.col("dst")).select(F.col("src").alias("name"), F.col("distance").alias("cycle_length"))
+    on_cycle = reach.where(F.col("src") == F.col("dst")).select(
+        F.col("src").alias("name"), F.col("distance").alias("cycle_length")
+    )
     back = reach.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     mutual = reach.join(back, ["src", "dst"], "left_semi")
     group = mutual.groupBy(F.col("src").alias("name")).agg(F.min("dst").alias("_m"))
