@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from hypothesis import HealthCheck, given, settings
@@ -132,3 +133,30 @@ def test_printed_records_parse_back(spark, values):
     for (a, b, c), r in zip(values, out):
         assert r.r["_corrupt_record"] is None
         assert (r.r["Name"], r.r["ID"], r.r["Contact"]["Email"]) == (a, b, c)
+
+
+def py_day_month_year(s):
+    m = re.fullmatch(r"([0-9]{2})-([0-9]{2})-([0-9]{4}|[0-9]{2})", s)
+    if not m:
+        return None
+    y = m.group(3) if len(m.group(3)) == 4 else ("19" if int(m.group(3)) >= 70 else "20") + m.group(3)
+    try:
+        return dt.date(int(y), int(m.group(2)), int(m.group(1)))
+    except ValueError:
+        return None
+
+
+date_text = st.one_of(
+    st.dates(min_value=dt.date(1, 1, 1)).map(lambda d: d.strftime("%d-%m-") + f"{d.year:04d}"),
+    st.dates().map(lambda d: d.strftime("%d-%m-%y")),
+    st.text(alphabet="0123456789- /", max_size=11),
+)
+
+
+@SETTINGS
+@given(st.lists(date_text, min_size=1, max_size=40))
+def test_day_month_year_matches_python(spark, texts):
+    from sluice.functions.csv_fields import day_month_year
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(day_month_year(F.col("t"))).collect()] == [py_day_month_year(t) for t in texts]
