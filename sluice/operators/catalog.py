@@ -244,6 +244,33 @@ def column_type_changes(published: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def table_stats(ms: Metastore, schemas: list[str] | None = None) -> DataFrame:
+    """Row count, file count and last DDL time of each catalogued table, from its parameters.
+
+    Parameter values are text; values that are not integers give NULL. One aggregation per table
+    turns its parameter rows into columns.
+    """
+    tables = table_filter(ms.tbls, ms.dbs, schemas or ["hive"])
+    p = ms.table_params
+
+    def param(name: str) -> Column:
+        return F.max(F.when(F.col("param_key") == name, F.col("param_value"))).try_cast("bigint")
+
+    stats = p.where(F.col("param_key").isin("numRows", "numFiles", "transient_lastDdlTime")).groupBy("tbl_id").agg(
+        param("numRows").alias("num_rows"),
+        param("numFiles").alias("num_files"),
+        param("transient_lastDdlTime").alias("_ddl"),
+    )
+    return tables.join(stats, "tbl_id", "left").select(
+        "schema_name",
+        "table_name",
+        "table_type",
+        "num_rows",
+        "num_files",
+        F.timestamp_seconds("_ddl").alias("last_ddl_time"),
+    )
+
+
 def schema_summary(ms: Metastore) -> DataFrame:
     """Per schema: tables by kind, data columns and described tables; unknown schemas as NULL."""
     dbs = ms.dbs.select("db_id", F.col("name").alias("schema_name"))

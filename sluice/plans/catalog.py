@@ -79,6 +79,11 @@ def catalog_column_type_changes(spark: SparkSession, root: str) -> DataFrame:
     return C.column_type_changes(read_table(spark, root, "published_nodes"), _new_nodes(spark, root))
 
 
+def catalog_table_stats(spark: SparkSession, root: str, schemas: list[str] | None = None) -> DataFrame:
+    """Row count, file count and last DDL time of each catalogued table, from its parameters."""
+    return C.table_stats(metastore(spark, root), schemas or DEFAULT_SCHEMAS)
+
+
 def catalog_schema_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per schema: tables, views, other objects, data columns and described tables."""
     return C.schema_summary(metastore(spark, root))
@@ -213,6 +218,20 @@ FROM published_nodes p JOIN new n ON p.key = n.key
 WHERE p.label = 'Column' AND n.label = 'Column' AND p.detail IS DISTINCT FROM n.detail
 """
 
+CATALOG_TABLE_STATS_SQL = """
+WITH t AS (SELECT t.tbl_id, d.name AS schema_name, t.tbl_name AS table_name, t.tbl_type AS table_type
+           FROM meta_tbls t JOIN meta_dbs d USING (db_id)
+           WHERE d.name IN ('hive') AND t.tbl_type IN ('MANAGED_TABLE', 'EXTERNAL_TABLE')
+             AND NOT regexp_matches(t.tbl_name, '^[0-9]')),
+p AS (SELECT tbl_id,
+             TRY_CAST(max(param_value) FILTER (WHERE param_key = 'numRows') AS BIGINT) AS num_rows,
+             TRY_CAST(max(param_value) FILTER (WHERE param_key = 'numFiles') AS BIGINT) AS num_files,
+             TRY_CAST(max(param_value) FILTER (WHERE param_key = 'transient_lastDdlTime') AS BIGINT) AS ddl
+      FROM meta_table_params GROUP BY tbl_id)
+SELECT schema_name, table_name, table_type, num_rows, num_files, to_timestamp(ddl) AS last_ddl_time
+FROM t LEFT JOIN p USING (tbl_id)
+"""
+
 CATALOG_SEARCH_DOCUMENTS_SQL = """
 SELECT 'hive://gold.' || schema_name || '/' || table_name AS key, schema_name, table_name, table_type,
        max(table_description) AS description,
