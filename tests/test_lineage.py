@@ -58,3 +58,11 @@ def test_latest_definition_prefers_latest_then_greatest_text(spark):
     )
     r = L.latest_definitions(log).first()
     assert (r["sql"], r["logged_at"], r["versions"]) == ("b", t2, 3)
+
+
+def test_summary_keeps_known_false_sources(spark):
+    # Made-up SQL: a keyword inside a string literal and extract(... from ...) both read as sources.
+    sql = "select extract(year from d) from t where note = 'from x.y'"
+    log = spark.createDataFrame([("o", "chart", sql, None)], "object_name string, object_type string, sql string, logged_at timestamp")
+    got = {(r["table_name"], r["role"]) for r in L.summary(log).collect()}
+    assert got == {("d", "source"), ("t", "source"), ("x.y'", "source")}
