@@ -66,3 +66,17 @@ def test_summary_keeps_known_false_sources(spark):
     log = spark.createDataFrame([("o", "chart", sql, None)], "object_name string, object_type string, sql string, logged_at timestamp")
     got = {(r["table_name"], r["role"]) for r in L.summary(log).collect()}
     assert got == {("d", "source"), ("t", "source"), ("x.y'", "source")}
+
+
+def test_summary_target_forms(spark):
+    # Made-up statements, one per target form.
+    sql = (
+        "insert into table a.t1 select * from s.x; create table a.t2 as select 1 from s.x; "
+        "create or replace view a.v1 as select * from s.y; insert into `a`.`t3` select 1 from table_src"
+    )
+    log = spark.createDataFrame([("o", "table", sql, None)], "object_name string, object_type string, sql string, logged_at timestamp")
+    got = {(r["table_name"], r["role"]) for r in L.summary(log).collect()}
+    assert got == {
+        ("a.t1", "target"), ("a.t2", "target"), ("a.v1", "target"), ("a.t3", "target"),
+        ("s.x", "source"), ("s.y", "source"), ("table_src", "source"),
+    }
