@@ -276,7 +276,8 @@ def hourly_volume_anomalies(env: DataFrame, threshold: float = 3.5) -> DataFrame
 
     Hours with no messages between a topic's first and last hour count as zero. ``score`` is the
     robust z-score 0.6745 * (messages - median) / MAD; hours with ``|score| > threshold`` are
-    flagged. When a topic's MAD is zero, any hour that differs from the median is flagged.
+    flagged, as a 'spike' or a 'drop'. When a topic's MAD is zero, any hour that differs from the
+    median is flagged.
     """
     hour = F.window("timestamp", "1 hour").start
     counts = env.groupBy("topic", hour.alias("hour_start")).agg(F.count(F.lit(1)).alias("messages"))
@@ -297,6 +298,7 @@ def hourly_volume_anomalies(env: DataFrame, threshold: float = 3.5) -> DataFrame
     flag = F.when(F.col("mad") > 0, F.abs("score") > threshold).otherwise(
         F.col("messages") != F.col("median")
     )
+    kind = F.when(~flag, F.lit(None).cast("string")).when(F.col("messages") > F.col("median"), "spike").otherwise("drop")
     return scored.select(
         "topic",
         "hour_start",
@@ -306,4 +308,5 @@ def hourly_volume_anomalies(env: DataFrame, threshold: float = 3.5) -> DataFrame
         "mad",
         "score",
         flag.alias("anomaly"),
+        kind.alias("kind"),
     )

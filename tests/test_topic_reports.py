@@ -53,6 +53,8 @@ def test_volume_anomaly_flags_the_spike(spark):
     out = H.hourly_volume_anomalies(env(spark, rows)).collect()
     flagged = sorted(r.hour_start for r in out if r.anomaly)
     assert flagged == [T0 + dt.timedelta(hours=h) for h in (30, 48, 49, 50)]
+    kinds = {r.hour_start: r.kind for r in out if r.anomaly}
+    assert kinds[T0 + dt.timedelta(hours=30)] == "spike" and kinds[T0 + dt.timedelta(hours=48)] == "drop"
     assert len(out) == 51
 
 
