@@ -298,7 +298,11 @@ def hourly_volume_anomalies(env: DataFrame, threshold: float = 3.5) -> DataFrame
     flag = F.when(F.col("mad") > 0, F.abs("score") > threshold).otherwise(
         F.col("messages") != F.col("median")
     )
-    kind = F.when(~flag, F.lit(None).cast("string")).when(F.col("messages") > F.col("median"), "spike").otherwise("drop")
+    kind = (
+        F.when(~flag, F.lit(None).cast("string"))
+        .when(F.col("messages") > F.col("median"), "spike")
+        .otherwise("drop")
+    )
     return scored.select(
         "topic",
         "hour_start",
