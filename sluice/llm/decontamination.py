@@ -23,8 +23,6 @@ COVERAGE = 0.6
 #: Text of passages that one pass over the documents looks for; more take further passes.
 PASSAGE_BYTES = 32 << 20
 
-#: Words are runs of letters, digits and other non-ASCII characters.
-_SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _FILTER_BITS = np.uint64(22)
 
 
@@ -79,7 +77,7 @@ class Passages:
         batch = table.combine_chunks().to_batches()
         batch = batch[0] if batch else pa.RecordBatch.from_pylist([], table.schema)
         data, bounds = tokens.text_bytes(batch.column("text"))
-        first, last, owner = tokens.word_spans(data, bounds, _SEPARATORS)
+        first, last, owner = tokens.word_spans(data, bounds, tokens.SEPARATORS)
         self.ids = batch.column("item_id").to_numpy(zero_copy_only=False)
         self.sizes = np.bincount(owner, minlength=len(self.ids))
         self.begins = np.cumsum(self.sizes) - self.sizes
@@ -118,7 +116,7 @@ def _search(held, coverage: float):
         for whole in batches:
             for batch in tokens.steps(whole, "text", 2 << 20):
                 data, bounds = tokens.text_bytes(batch.column("text"))
-                first, last, owner = tokens.word_spans(data, bounds, _SEPARATORS)
+                first, last, owner = tokens.word_spans(data, bounds, tokens.SEPARATORS)
                 words = tokens.word_hashes(data, first, last)
                 rows = []
                 for size, (seeds, places, known) in passages.seeds.items():

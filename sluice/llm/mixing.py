@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.llm.expressions import blank_separated
 from sluice.session import materialize
 
 MARGINS = ("source", "lang", "topic")
@@ -60,7 +61,7 @@ def mix(
     they are kept with the probability of their combination, or 0 if it has no word at all.
     """
     spark = docs.sparkSession
-    words = F.size(F.filter(F.split(text_column, r"[\x20\x09-\x0D]+"), lambda w: w != ""))
+    words = F.size(blank_separated(F.col(text_column)))
     keys = {"_source": F.col("source"), "_lang": F.col("lang"), "_topic": topic}
     keyed = docs.withColumns({k: F.coalesce(v.cast("string"), F.lit("\0")) for k, v in keys.items()})
     cells = keyed.groupBy(*keys).agg(F.sum(F.when(F.col(text_column).isNotNull(), words).otherwise(0)).alias("words"))

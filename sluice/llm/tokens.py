@@ -19,6 +19,9 @@ STEP_BYTES = 4 << 20
 BLANKS = np.zeros(256, dtype=bool)
 BLANKS[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+#: ASCII characters that are neither letters nor digits.
+SEPARATORS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
