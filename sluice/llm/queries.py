@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.llm import decontamination, language_id, mixing, near_dedup, substring_dedup
+from sluice.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    lm_score,
+    mixing,
+    near_dedup,
+    quality,
+    sentence_dedup,
+    substring_dedup,
+    toxicity,
+)
 from sluice.sources.tables import read_table
 
 
@@ -53,3 +64,54 @@ def mixture_sample(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix(docs, mixing.text_form(F.col("text"))).select(
         "doc_id", "source", "lang", "mix_weight", "mix_probability", "mix_kept"
     )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that each document has a notice of."""
+    return licenses.scan(read_table(spark, root, "documents"))
+
+
+def repeated_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the runs of sentences that occur earlier in the corpus."""
+    return sentence_dedup.remove_repeated_spans(read_table(spark, root, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Each text's counts and whether it passes the quality rules."""
+    judged = quality.assess(read_table(spark, root, "documents").select("doc_id", "text"))
+    base = F.exists("quality.failed", lambda name: name.isin(*quality.BASE_RULES))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select(
+        "doc_id", *(f"quality.{c}" for c in counts), base.alias("base_failed"), "quality.kept", "quality.failed"
+    )
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Each text's log10 probability, learned from the documents of four folds of five."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return lm_score.score(docs, fold() != 1).select(
+        "doc_id",
+        F.coalesce(fold() == 1, F.lit(False)).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every text, learned from the labelled documents of four folds of five.
+
+    A text's language, which decides its threshold, is told from its letters.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    docs = docs.withColumn("language", toxicity.letters_language(F.coalesce("text", F.lit(""))))
+    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
+    network = toxicity.train(docs.join(labels.where(fold() != 0), "doc_id"), language_column="language")
+    return toxicity.score(docs, network, language_column="language").select(
+        "doc_id",
+        F.coalesce(fold() == 0, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -51,7 +51,10 @@ def steps(batch: pa.RecordBatch, column: str, most: int = STEP_BYTES) -> Iterato
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts end to end, and where each text starts; NULL is empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    if pa.types.is_binary(texts.type):
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+    else:
+        texts = texts.cast(pa.large_string()).fill_null("")
     _, starts, data = texts.buffers()
     if len(texts) == 0 or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
@@ -80,11 +83,19 @@ def word_spans(
 
 def word_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each word's bytes."""
-    if not len(first):
-        return np.zeros(0, np.uint64)
+    return span_hashes(prefix_sums(data), first, last) if len(first) else np.zeros(0, np.uint64)
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """What ``span_hashes`` needs to know of the bytes."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power(_BASE, len(data)), out=sums[1:])
-    return mix((sums[last] - sums[first]) * _power(_INVERSE, len(data))[first] + (last - first).astype(np.uint64))
+    return sums
+
+
+def span_hashes(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The hash of the bytes from ``first`` to ``last``, the same wherever they stand."""
+    return mix((sums[last] - sums[first]) * _power(_INVERSE, len(sums))[first] + (last - first).astype(np.uint64))
 
 
 def _power(base: int, n: int) -> np.ndarray:
