@@ -52,7 +52,7 @@ def identify(
         for series in texts:
             parts = [
                 _predict(step.column("text"), held.value)
-                for step in tokens.steps(pa.record_batch([pa.array(series, pa.string())], ["text"]), "text", 2 << 20)
+                for step in tokens.steps(pa.record_batch([pa.array(series, pa.string())], ["text"]), "text")
             ]
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "lang_score": []})
 

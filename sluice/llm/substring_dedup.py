@@ -31,8 +31,8 @@ WINDOW = 50
 GRAM = 24
 BEFORE = WINDOW - GRAM
 #: Text of a block of documents, and text whose suffixes share a range.
-BLOCK_BYTES = 8 << 20
-RANGE_BYTES = 24 << 20
+BLOCK_BYTES = 2 << 20
+RANGE_BYTES = 8 << 20
 #: Suffixes that the range bounds are chosen from, for each range.
 SAMPLED = 200
 

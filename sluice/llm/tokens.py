@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that one step of an operator works on; a longer text is a step of its own.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 1 << 20
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 BLANKS = np.zeros(256, dtype=bool)
