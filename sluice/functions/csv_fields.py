@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma outside double quotes: an even number of quotes follows it to the end of the line.
-CSV_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A code point that no text can hold; stands for a comma that separates fields.
+SEPARATOR = "\ufdd0"
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -15,8 +15,16 @@ def drop_trailing_cr(line: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """Fields of a CSV line; commas inside double quotes do not split."""
-    return F.split(line, CSV_COMMA, -1)
+    """Fields of a CSV line; commas inside double quotes do not split.
+
+    A comma separates fields if an even number of quotes follows it, so of the pieces between
+    quotes, counted from the end, every other one is searched for commas.
+    """
+    pieces = F.transform(
+        F.reverse(F.split(line, '"', -1)),
+        lambda piece, i: F.when(i % 2 == 0, F.translate(piece, ",", SEPARATOR)).otherwise(piece),
+    )
+    return F.split(F.array_join(F.reverse(pieces), '"'), SEPARATOR, -1)
 
 
 def unquote(field: Column) -> Column:

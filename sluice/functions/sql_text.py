@@ -25,7 +25,8 @@ TARGET_NAME = (
     r"(?U)(?:^|\s)(?:insert into(?: table\b)?|insert overwrite table|create table|create view"
     r"|create or replace view)\s(\S+)"
 )
-SOURCE_NAME = r"(?U)\b(?:from|join)\b\s?(\S+)"
+# The name is looked at, not consumed, as it may itself be a keyword before a name.
+SOURCE_NAME = r"(?U)\b(?:from|join)\b(?=\s?(\S+))"
 
 
 def normalize_sql(sql: Column) -> Column:

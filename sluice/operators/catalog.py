@@ -157,14 +157,25 @@ CSV_OPTIONS = {
 
 
 def stage_csv(df: DataFrame, folder: str) -> None:
-    """Write a node or relationship frame as header CSV files in a folder."""
-    df.write.options(**CSV_OPTIONS).mode("overwrite").csv(folder)
+    """Write a node or relationship frame as header CSV files in a folder.
+
+    A text that looks like the mark for NULL gets a further backslash, which reading takes off.
+    """
+    marked = {
+        c: F.when(F.col(c).rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(F.col(c))
+        for c, kind in df.dtypes
+        if kind == "string"
+    }
+    df.withColumns(marked).write.options(**CSV_OPTIONS).mode("overwrite").csv(folder)
 
 
 def read_staged(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read staged CSV back with every column as text, multi-line values included."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
+    staged = spark.read.options(**CSV_OPTIONS).schema(schema).csv(folder)
+    return staged.select(
+        *(F.when(F.col(c).rlike(r"^\\+N\z"), F.substr(c, F.lit(2))).otherwise(F.col(c)).alias(c) for c in columns)
+    )
 
 
 def publish_nodes(current: DataFrame, new: DataFrame, tag: str = TAG, run_time: dt.datetime | None = None) -> DataFrame:

@@ -9,13 +9,13 @@ when a frontier is empty; the number of iterations is bounded by the graph's dia
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.session import materialize
 
-MAX_ITERATIONS = 10_000
-
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise to the shared checkpoint folder and drop the lineage."""
@@ -34,7 +34,7 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     # The visited set is the union of checkpointed levels: a wide but shallow plan.
     levels = [frontier.select("node", F.lit(0).alias("depth"), "label")]
     depth = 0
-    while depth < MAX_ITERATIONS:
+    while True:
         depth += 1
         visited = _union(levels)
         step = (
@@ -67,7 +67,7 @@ def reachability(edges: DataFrame) -> DataFrame:
     found = [base.withColumn("distance", F.lit(1))]
     frontier = found[0]
     distance = 1
-    while distance < MAX_ITERATIONS:
+    while True:
         distance += 1
         f = frontier.select(F.col("src").alias("_a"), F.col("dst").alias("_m"))
         e = base.select(F.col("src").alias("_m"), F.col("dst").alias("_b"))
@@ -100,7 +100,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     labels = _cut(nodes.select("node").distinct().withColumn("component", F.col("node")))
     changed = labels
-    for _ in range(MAX_ITERATIONS):
+    while True:
         offers = (
             changed.join(und, changed["node"] == und["src"])
             .groupBy(F.col("dst").alias("node"))
@@ -141,7 +141,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     weighted = _cut(e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("w")))
     term = node_ids.select("node", F.lit(1.0).alias("mass"))
     terms = [term]
-    for i in range(MAX_ITERATIONS):
+    for i in itertools.count():
         term = (
             term.join(weighted, term["node"] == weighted["src"])
             .groupBy(F.col("dst").alias("node"))

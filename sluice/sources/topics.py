@@ -38,6 +38,10 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 
 
+# File streams skip files that are older than the newest one by more than this; none may be.
+ANY_AGE = "36500d"
+
+
 def _topics(topics: str | Iterable[str] | None) -> list[str] | None:
     if topics is None:
         return None
@@ -94,7 +98,7 @@ def topic_stream(
         reader = spark.readStream.format("kafka").options(**opts)
         reader = reader.option("subscribe", ",".join(names or [])).option("startingOffsets", start)
         return _restrict(reader.load(), None)
-    reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA).options(**opts)
+    reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA).option("maxFileAge", ANY_AGE).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path, base = _stream_path(source)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sluice.operators import csv_drop as CD
+from sluice.sources.topics import ANY_AGE
 from sluice.streaming.jobs import start
 
 
@@ -38,6 +39,7 @@ def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     return (
         spark.readStream.format("text")
         .option("wholetext", "true")
+        .option("maxFileAge", ANY_AGE)
         .option("basePath", folder)
         .load(f"{folder}/*/*")
         .select("value", "_metadata")
