@@ -22,6 +22,8 @@ SIMILARITY = 0.8
 #: 20 bands of 4 components: two texts of similarity 0.8 share no bucket once in 40,000 pairs.
 BANDS = 20
 BAND_SIZE = 4
+#: 64-bit words of the parity map that tells how many shingles two texts differ by, at least.
+PARITY_WORDS = 16
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -51,7 +53,7 @@ def near_duplicates(
     folder = run_folder(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     signed = texts.select("id", F.md5("text").alias("digest"), "text").mapInArrow(
-        _signer(shingle_words), "id long, digest string, n_shingles long, bands array<long>, sketch array<long>"
+        _signer(shingle_words), "id long, digest string, n_shingles long, bands array<long>, sketch array<long>, parity array<long>"
     )
     signed.write.parquet(f"{folder}/signed")
     signed = spark.read.schema(signed.schema).parquet(f"{folder}/signed")
@@ -63,7 +65,7 @@ def near_duplicates(
     distinct = materialize(distinct)
     keys = (
         signed.join(distinct.select("digest", "id", "n"), ["digest", "id"])
-        .select("digest", "n", "sketch", F.posexplode("bands").alias("band", "key"))
+        .select("digest", "n", F.posexplode("bands").alias("band", "key"))
         .dropDuplicates(["band", "key", "digest"])
     )
     crowded = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -88,18 +90,28 @@ def near_duplicates(
     first = first.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     links = materialize(_verified(first, bags, similarity))
     classes = connected(links)
-    member = buckets.select("band", "key", "digest", "n", "sketch").join(classes, F.col("digest") == F.col("node"), "left")
-    member = materialize(
-        member.select("band", "key", "digest", "n", "sketch", F.coalesce("label", "digest").alias("label"))
+    member = buckets.select("band", "key", "digest", "n").join(classes, F.col("digest") == F.col("node"), "left")
+    member = materialize(member.select("band", "key", "digest", "n", F.coalesce("label", "digest").alias("label")))
+    # Of two texts of different classes one at least is outside the largest class of their bucket.
+    shares = member.groupBy("band", "key", "label").agg(F.count(F.lit(1)).alias("size"))
+    mixed = shares.groupBy("band", "key").agg(
+        F.count(F.lit(1)).alias("n_labels"), F.max(F.struct("size", "label")).alias("largest")
+    )
+    member = member.join(mixed.where("n_labels > 1"), ["band", "key"]).select(
+        "band", "key", "digest", "n", "label", (F.col("label") == F.col("largest.label")).alias("main")
+    )
+    traits = signed.join(distinct.select("digest", "id"), ["digest", "id"]).select("digest", "sketch", "parity")
+    member = materialize(member.join(traits.dropDuplicates(["digest"]), "digest"))
+    other = member.select(
+        "band", "key", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "sketch", "parity", "label", "main"))
     )
-    mixed = member.groupBy("band", "key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-    member = member.join(mixed.where("low < high").select("band", "key"), ["band", "key"])
-    other = member.select("band", "key", *(F.col(c).alias(f"{c}_b") for c in ("digest", "n", "sketch", "label")))
     rest = (
-        member.join(other, ["band", "key"])
-        .where(F.col("label") < F.col("label_b"))
+        member.where(~F.col("main"))
+        .join(other, ["band", "key"])
+        .where((F.col("label") != F.col("label_b")) & (F.col("main_b") | (F.col("digest") < F.col("digest_b"))))
         .where(F.least("n", "n_b") >= F.lit(similarity) * F.greatest("n", "n_b"))
         .where(_unequal_places("sketch", "sketch_b") <= _most_unequal(similarity))
+        .where(_least_difference("parity", "parity_b") <= _most_different(similarity, "n", "n_b"))
         .select(F.least("digest", "digest_b").alias("a"), F.greatest("digest", "digest_b").alias("b"))
         .distinct()
         .join(first, ["a", "b"], "left_anti")
@@ -175,6 +187,23 @@ def _most_unequal(similarity: float) -> int:
     return int(np.ceil(places * chance + 4.5 * np.sqrt(places * chance * (1 - chance))))
 
 
+def _least_difference(a: str, b: str) -> Column:
+    """A number of shingles that two texts differ by at least.
+
+    Every shingle of a text turns one bit of its parity map. Those that both texts have cancel out,
+    and each of the others changes one bit at most.
+    """
+    total = F.lit(0)
+    for j in range(PARITY_WORDS):
+        total = total + F.bit_count(F.col(a)[j].bitwiseXOR(F.col(b)[j]))
+    return total
+
+
+def _most_different(similarity: float, a: str, b: str) -> Column:
+    """The most shingles that linked texts of so many shingles can differ by."""
+    return F.lit((1 - similarity) / (1 + similarity)) * (F.col(a) + F.col(b)) + F.lit(1e-6)
+
+
 def _verified(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingle multisets overlap enough."""
     left = bags.select(F.col("digest").alias("a"), F.col("bag").alias("bag_a"))
@@ -201,6 +230,21 @@ def _shingles_of(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarr
     return found[new], owner[new], np.diff(np.r_[new, len(found)])
 
 
+def _members(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each text's shingle multiset as a set: the n-th repeat of a shingle is a member of its own."""
+    repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return tokens.mix(np.repeat(found, counts) + repeat.astype(np.uint64) * _STEP)
+
+
+def _parity(members: np.ndarray, owner: np.ndarray, n_bags: int) -> np.ndarray:
+    """For each bag a map of bits, each turned as often as members fall on it."""
+    turned = np.zeros(n_bags * PARITY_WORDS, np.uint64)
+    place = (members >> np.uint64(32)) % np.uint64(PARITY_WORDS * 64)
+    word = owner * PARITY_WORDS + (place >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(turned, word, np.uint64(1) << (place & np.uint64(63)))
+    return turned.reshape(n_bags, PARITY_WORDS)
+
+
 def _signer(shingle_words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -214,6 +258,7 @@ def _signer(shingle_words: int):
                 nibbles = (tokens.mix(marks.view(np.uint64)) & np.uint64(15)).reshape(batch.num_rows, -1, 16)
                 sketch = (nibbles << (np.arange(16, dtype=np.uint64) * np.uint64(4))).sum(axis=2, dtype=np.uint64)
                 sizes = np.bincount(owner, weights=counts, minlength=batch.num_rows).astype(np.int64)
+                parity = _parity(_members(found, counts), np.repeat(owner, counts), batch.num_rows)
                 yield pa.record_batch(
                     [
                         batch.column("id").cast(pa.int64()),
@@ -221,8 +266,9 @@ def _signer(shingle_words: int):
                         pa.array(sizes),
                         _lists(keys),
                         _lists(sketch),
+                        _lists(parity),
                     ],
-                    ["id", "digest", "n_shingles", "bands", "sketch"],
+                    ["id", "digest", "n_shingles", "bands", "sketch", "parity"],
                 )
 
     return sign
@@ -271,14 +317,11 @@ def bag_min_hash(
 
 
 def _bagger(shingle_words: int):
-    """Each text's shingle multiset as a set: the n-th repeat of a shingle is a member of its own."""
-
     def bag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in tokens.steps(whole, "text"):
                 found, owner, counts = _shingles_of(batch, shingle_words)
-                repeat = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                members = tokens.mix(np.repeat(found, counts) + repeat.astype(np.uint64) * _STEP)
+                members = _members(found, counts)
                 sizes = np.bincount(owner, weights=counts, minlength=batch.num_rows).astype(np.int32)
                 at = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
                 yield pa.record_batch(
