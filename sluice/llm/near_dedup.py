@@ -52,8 +52,8 @@ def near_duplicates(
     ship_package(spark)
     folder = run_folder(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    signed = texts.select("id", F.md5("text").alias("digest"), "text").mapInArrow(
-        _signer(shingle_words), "id long, digest string, n_shingles long, bands array<long>, sketch array<long>, parity array<long>"
+    signed = texts.select("id", F.unhex(F.md5("text")).alias("digest"), "text").mapInArrow(
+        _signer(shingle_words), "id long, digest binary, n_shingles long, bands array<long>, sketch array<long>, parity array<long>"
     )
     signed.write.parquet(f"{folder}/signed")
     signed = spark.read.schema(signed.schema).parquet(f"{folder}/signed")
@@ -64,20 +64,21 @@ def near_duplicates(
     )
     distinct = materialize(distinct)
     keys = (
-        signed.join(distinct.select("digest", "id", "n"), ["digest", "id"])
+        signed.select("digest", "id", "bands")
+        .join(distinct.select("digest", "id", "n"), ["digest", "id"])
+        .dropDuplicates(["digest", "id"])
         .select("digest", "n", F.posexplode("bands").alias("band", "key"))
-        .dropDuplicates(["band", "key", "digest"])
     )
     crowded = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     buckets = materialize(keys.join(crowded, ["band", "key"]))
 
     wanted = distinct.select("digest", "id").join(buckets.select("digest"), "digest", "left_semi")
     bags = (
-        texts.select("id", F.md5("text").alias("digest"), "text")
+        texts.select("id", F.unhex(F.md5("text")).alias("digest"), "text")
         .join(wanted, ["digest", "id"])
         .dropDuplicates(["digest", "id"])
         .select("digest", "text")
-        .mapInArrow(_bagger(shingle_words), "digest string, bag array<long>")
+        .mapInArrow(_bagger(shingle_words), "digest binary, bag array<long>")
     )
     bags.write.parquet(f"{folder}/bags")
     bags = spark.read.schema(bags.schema).parquet(f"{folder}/bags")
@@ -117,8 +118,11 @@ def near_duplicates(
         .join(first, ["a", "b"], "left_anti")
     )
     late = materialize(_verified(rest, bags, similarity))
-    links = links.union(late).distinct()
-    classes = connected(links)
+    of_a, of_b = (classes.select(F.col("node").alias(c), F.col("label").alias(f"label_{c}")) for c in "ab")
+    bridges = late.join(of_a, "a", "left").join(of_b, "b", "left")
+    merged = connected(bridges.select(F.coalesce("label_a", "a").alias("a"), F.coalesce("label_b", "b").alias("b")))
+    merged = merged.select(F.col("node").alias("label"), F.col("label").alias("joined"))
+    links = links.union(late)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("digest")).groupBy("digest").agg(
         F.count(F.lit(1)).alias("n_links")
@@ -126,6 +130,7 @@ def near_duplicates(
     named = distinct.join(classes, F.col("digest") == F.col("node"), "left").select(
         "digest", "id", "n_copies", F.coalesce("label", "digest").alias("label")
     )
+    named = named.join(merged, "label", "left").withColumn("label", F.coalesce("joined", "label")).drop("joined")
     first_ids = named.groupBy("label").agg(F.min("id").alias("class_id"))
     named = named.join(first_ids, "label").join(degree, "digest", "left")
     rows = signed.select("id", F.when(F.col("n_shingles") > 0, F.col("digest")).alias("digest")).distinct()
