@@ -28,7 +28,8 @@ def drop_lines(files: DataFrame) -> DataFrame:
     # A final line break ends the last line; it does not start an empty one.
     body = F.when(content.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(content)
     return files.select(
-        F.col("_metadata.file_name").alias("file_name"),
+        # The name comes percent-encoded; a plus sign in it is only a plus sign.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"),
     ).select("file_name", "arrived_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
