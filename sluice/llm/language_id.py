@@ -57,6 +57,8 @@ def identify(
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "lang_score": []})
 
     lettered = F.coalesce(F.col(text_column).rlike(r"\p{L}"), F.lit(False))
+    # Spark runs a deterministic function a second time for a filter on its result.
+    parse = parse.asNondeterministic()
     parsed = docs.withColumn("_parsed", parse(F.when(lettered, _spaced(F.col(text_column)))))
     return parsed.withColumns(
         {"lang_pred": F.col("_parsed.lang_pred"), "lang_score": F.col("_parsed.lang_score")}
