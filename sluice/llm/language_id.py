@@ -45,13 +45,22 @@ def identify(
     """
     spark = docs.sparkSession
     ship_package(spark)
-    held = spark.sparkContext.broadcast(model)
+    # Few cells of an automaton's table are filled: only those are sent, and each task sets them.
+    sent = {}
+    for lang, table in model.items():
+        at = np.flatnonzero(table >= 0).astype(np.int32)
+        sent[lang] = table.shape, at, table.ravel()[at]
+    held = spark.sparkContext.broadcast(sent)
 
     @F.pandas_udf("lang_pred string, lang_score double")
     def parse(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tables = {}
+        for lang, (shape, at, values) in held.value.items():
+            tables[lang] = np.full(shape, -1, np.int32)
+            tables[lang].ravel()[at] = values
         for series in texts:
             parts = [
-                _predict(step.column("text"), held.value)
+                _predict(step.column("text"), tables)
                 for step in tokens.steps(pa.record_batch([pa.array(series, pa.string())], ["text"]), "text")
             ]
             yield pd.concat(parts) if parts else pd.DataFrame({"lang_pred": [], "lang_score": []})
