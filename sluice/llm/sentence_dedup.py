@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from sluice.llm.expressions import bound
 from sluice.session import run_folder
 
-#: Consecutive sentences in a span, and the words that a span has at least.
+#: Consecutive sentences in a span.
 SPAN = 3
-SPAN_WORDS = 8
 #: A sentence ends with ``.``, ``!`` or ``?``, with its line, or after this many words.
 SENTENCE_WORDS = 12
 _SENTENCE = rf"(?:\S*[^\s.!?][ \t]+){{0,{SENTENCE_WORDS - 1}}}\S+\s*"
@@ -19,8 +18,7 @@ _SENTENCE = rf"(?:\S*[^\s.!?][ \t]+){{0,{SENTENCE_WORDS - 1}}}\S+\s*"
 def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """What is left of each text: ``(doc_id, n_sentences, n_removed, kept_text)``.
 
-    Every run of ``SPAN`` consecutive sentences with ``SPAN_WORDS`` words or more is looked up in the
-    whole corpus. The first stays, by document id and then by place; all sentences that any other
+    Every run of ``SPAN`` consecutive sentences, however short, is looked up in the whole corpus. The first stays, by document id and then by place; all sentences that any other
     occurrence covers are removed, also within one document. Spacing around sentences doesn't count.
 
     Texts that are NULL or blank have no sentence and give an empty ``kept_text``. Documents with a
@@ -37,7 +35,6 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
     plain = F.transform("sentences", lambda s: F.rtrim(F.translate(s, "\t\n\r", "   ")))
     placed = texts.select("_order", "_text", F.posexplode(bound(plain, _span_hashes)).alias("at", "span"))
-    placed = placed.where("span is not null")
     placed.write.parquet(f"{folder}/spans")
     placed = spark.read.schema(placed.schema).parquet(f"{folder}/spans")
     first = placed.groupBy("span").agg(
@@ -59,15 +56,10 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
 
 
 def _span_hashes(sentences: Column) -> Column:
-    """A hash of the span that begins at each sentence, or NULL if it has too few words."""
-
-    def span(i: Column) -> Column:
-        parts = [F.get(sentences, i + j) for j in range(SPAN)]
-        blanks = sum((F.length(p) - F.length(F.replace(p, F.lit(" "), F.lit(""))) for p in parts), F.lit(SPAN))
-        return F.when(blanks >= SPAN_WORDS, F.xxhash64(*parts))
-
+    """A hash of the span that begins at each sentence."""
     return F.transform(
-        F.slice(sentences, F.lit(1), F.greatest(F.size(sentences) - (SPAN - 1), F.lit(0))), lambda _, i: span(i)
+        F.slice(sentences, F.lit(1), F.greatest(F.size(sentences) - (SPAN - 1), F.lit(0))),
+        lambda _, i: F.xxhash64(*(F.get(sentences, i + j) for j in range(SPAN))),
     )
 
 
