@@ -8,8 +8,8 @@ have equal anchors wherever they stand. The work has three steps over the same b
 2. The suffixes at the remaining anchors go to ranges of the alphabetical order, whose bounds come
    from a sample. Each range sorts its suffixes and finds, for every window, the smallest document
    with the same bytes. Suffixes with the same first 24 bytes always share a range, so no match
-   crosses a bound.
-3. Each block removes the windows that a smaller document has.
+   crosses a bound. Of equal suffixes, a block only sends the one in its smallest document.
+3. Each block removes the windows that a smaller document has, there or in the block itself.
 """
 
 from __future__ import annotations
@@ -102,7 +102,8 @@ def _range_bounds(docs: DataFrame, text_column: str, total: int, n_ranges: int)
     at = F.pmod(F.xxhash64(text_column, F.lit("place")), F.greatest(F.length(text_column) - GRAM, F.lit(1))).cast("int")
     # A long text is as likely in the sample as all shorter ones of its length together.
     drawn = F.pmod(F.xxhash64(text_column), F.lit(1 << 30)) / float(1 << 30) < F.octet_length(text_column) * (share / 64)
-    rows = docs.where(drawn).select(F.substring(F.col(text_column), at + 1, F.lit(GRAM)).alias("start")).collect()
+    start = F.substring(F.col(text_column), at + 1, F.lit(GRAM)).alias("start")
+    rows = docs.where(drawn).select(start, F.xxhash64(text_column).alias("text")).distinct().collect()
     starts = np.sort(np.array([r["start"].encode()[:GRAM] for r in rows], f"S{GRAM}"))
     return np.unique(starts[np.arange(1, n_ranges) * len(starts) // n_ranges]) if len(starts) else starts
 
@@ -172,6 +173,16 @@ class _Block:
         new = np.flatnonzero(np.r_[True, (short[1:] != short[:-1]) | (bucket[1:] != bucket[:-1])])
         return order, new, bucket[new], short[new]
 
+    def _smallest_equal(self, place: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """For each anchor, the first one with the same bytes around it and the same windows.
+
+        Documents are in the order of their ids, so it stands in the smallest document.
+        """
+        spans = np.stack([place - last, place - first], axis=1).astype(np.uint8)
+        rows = np.ascontiguousarray(np.concatenate([spans, _around(self.data, place)], axis=1))
+        _, one, group = np.unique(rows.view(f"S{rows.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        return one[group]
+
     def gram_messages(self, n_buckets: int) -> pa.Table:
         _, grams, _, _, owner = self._anchors()
         if not len(grams):
@@ -202,6 +213,7 @@ class _Block:
             if bits := marks.get(int(bucket[a])):
                 wanted[a:b] = np.unpackbits(np.frombuffer(bits, np.uint8), count=b - a)
         chosen = np.sort(order[np.repeat(wanted, np.diff(np.r_[new, len(order)]))])
+        chosen = chosen[self._smallest_equal(place[chosen], first[chosen], last[chosen]) == np.arange(len(chosen))]
         place, first, last, ids = place[chosen], first[chosen], last[chosen], self.ids[owner[chosen]]
         text = _around(self.data, place)
         target = np.searchsorted(range_bounds, np.ascontiguousarray(text[:, BEFORE : BEFORE + GRAM]).view(f"S{GRAM}").ravel())
@@ -223,12 +235,24 @@ class _Block:
 
     def without(self, found: pa.Table, schema: pa.Schema) -> pa.Table:
         change = np.zeros(len(self.data) + 1, np.int32)
-        for places, windows in zip(found["places"].to_pylist(), found["windows"].to_pylist()):
-            place, bits = _whole(places, 8).astype(np.int64), np.frombuffer(windows, np.uint32)
-            for before in range(BEFORE + 1):
-                starts = place[(bits >> np.uint32(before)) & np.uint32(1) > 0] - before
-                np.add.at(change, starts, 1)
-                np.add.at(change, starts + WINDOW, -1)
+        windows = np.zeros(len(self.data) + 1, np.uint32)
+        for places, bits in zip(found["places"].to_pylist(), found["windows"].to_pylist()):
+            windows[_whole(places, 8).astype(np.int64)] = np.frombuffer(bits, np.uint32)
+        place, grams, first, last, owner = self._anchors()
+        _, group, times = np.unique(grams, return_inverse=True, return_counts=True)
+        again = np.flatnonzero(times[group] > 1)
+        if len(again):
+            place, first, last, owner = place[again], first[again], last[again], owner[again]
+            one = self._smallest_equal(place, first, last)
+            later = self.ids[owner] > self.ids[owner[one]]
+            np.add.at(change, first[later], 1)
+            np.add.at(change, last[later] + WINDOW, -1)
+            windows[place[~later]] = windows[place[one[~later]]]
+        place = np.flatnonzero(windows)
+        for before in range(BEFORE + 1):
+            starts = place[(windows[place] >> np.uint32(before)) & np.uint32(1) > 0] - before
+            np.add.at(change, starts, 1)
+            np.add.at(change, starts + WINDOW, -1)
         removed = np.cumsum(change[:-1]) > 0
         begins = removed.copy()
         begins[1:] &= ~removed[:-1] | np.isin(np.arange(1, len(removed)), self.bounds)
