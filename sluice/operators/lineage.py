@@ -158,7 +158,8 @@ def downstream_impact(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def cycles(edges: DataFrame) -> DataFrame:
     """Names that reach themselves, the shortest cycle length and their strongly connected group."""
-    reach = graph.reachability(graph_edges(edges).select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    inner = graph.cyclic_edges(graph_edges(edges))
+    reach = graph.reachability(inner.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     on_cycle = reach.where(F.col("src") == F.col("dst")).select(
         F.col("src").alias("name"), F.col("distance").alias("cycle_length")
     )
@@ -172,6 +173,16 @@ def cycles(edges: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_order(log: DataFrame) -> DataFrame:
+    """Each logged object with the stage at which it can be rebuilt, after all objects that it reads.
+
+    Objects that read each other, directly or through others, are rebuilt in one stage.
+    """
+    objects = log.select(F.col("object_name").alias("node")).distinct()
+    reads = graph_edges(parent_edges(log)).join(objects.select(F.col("node").alias("src")), "src", "left_semi")
+    return graph.layers(objects, reads).select(F.col("node").alias("object_name"), F.col("layer").cast("int").alias("stage"))
+
+
 def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected islands ignoring direction: smallest member name and island size per node."""
     labels = graph.components(nodes, graph_edges(edges))

@@ -91,6 +91,11 @@ def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
     return L.cycles(L.parent_edges(sql_log(spark, root)))
 
 
+def lineage_rebuild_order(spark: SparkSession, root: str) -> DataFrame:
+    """The stage at which each logged object can be rebuilt, after everything that it reads."""
+    return L.rebuild_order(sql_log(spark, root))
+
+
 def lineage_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected islands of the lineage graph."""
     nodes, edges = _graph(spark, root)

@@ -1,6 +1,6 @@
+import random
 
-
-
+import pytest
 
 from sluice.operators import graph
 
@@ -55,3 +55,43 @@ def test_bfs_levels_smallest_top_on_shortest_path(spark):
 
 
 
+
+
+def brute_layers(nodes, edges):
+    """Layers by repeated relaxation over groups of nodes that reach each other."""
+    reach = {n: {n} for n in nodes}
+    for _ in nodes:
+        for s, d in edges:
+            reach[s] |= reach[d]
+    group = {n: frozenset(m for m in nodes if m in reach[n] and n in reach[m]) for n in nodes}
+    layer = {g: 1 for g in group.values()}
+    for _ in nodes:
+        for s, d in edges:
+            if group[s] != group[d]:
+                layer[group[d]] = max(layer[group[d]], layer[group[s]] + 1)
+    return {n: layer[group[n]] for n in nodes}
+
+
+def layers_of(spark, nodes, edges):
+    got = graph.layers(
+        spark.createDataFrame([(n,) for n in nodes], "node string"), spark.createDataFrame(edges, "src string, dst string")
+    ).collect()
+    assert len(got) == len(nodes)
+    return {r["node"]: r["layer"] for r in got}
+
+
+@pytest.mark.parametrize("n_edges", [15, 30, 60])
+def test_layers_match_brute_force(spark, n_edges):
+    draw = random.Random(n_edges)
+    nodes = [f"n{draw.random()}" for _ in range(30)]
+    edges = [(draw.choice(nodes), draw.choice(nodes)) for _ in range(n_edges)]
+    assert layers_of(spark, nodes, edges) == brute_layers(nodes, edges)
+
+
+def test_layers_of_a_long_chain_and_a_large_star(spark):
+    chain = [f"n{random.Random(i).random()}" for i in range(1000)]
+    star = [f"s{i}" for i in range(100_001)]
+    edges = [*zip(chain, chain[1:]), (chain[3], chain[0]), *((star[0], s) for s in star[1:]), (chain[999], star[0])]
+    got = layers_of(spark, chain + star, edges)
+    assert [got[n] for n in chain] == [1, 1, 1, 1, *range(2, 998)]
+    assert got[star[0]] == 998 and {got[s] for s in star[1:]} == {999}
