@@ -125,28 +125,16 @@ def partition_skew(env: DataFrame) -> DataFrame:
     )
 
 
-# Above this many topic partitions in one batch, the archive is restricted by a join with the
-# per-partition offset ranges instead of one filter predicate per partition.
-MAX_RANGE_PREDICATES = 1000
-
-
 def archive_window(archive: DataFrame, batch: DataFrame) -> DataFrame:
     """The archive rows that can collide with a batch: same topic partition, offset in range.
 
-    One (min, max) offset pair per topic partition of the batch reaches the driver; with the
-    archive laid out by topic, the filter prunes folders by topic and row groups by offset.
+    Only the batch's overall offset range reaches the driver; as a filter it prunes row groups.
+    The ranges of the single topic partitions, one row each, are joined.
     """
-    bounds = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    rows = bounds.limit(MAX_RANGE_PREDICATES + 1).collect()
-    if not rows:
-        return archive.limit(0)
-    if len(rows) > MAX_RANGE_PREDICATES:
-        return archive.join(bounds, PART).where(F.col("offset").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
-    cond = None
-    for r in rows:
-        c = (F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & F.col("offset").between(r["lo"], r["hi"])
-        cond = c if cond is None else cond | c
-    return archive.where(cond)
+    bounds = batch.groupBy(*PART).agg(F.min("offset").alias("_lo"), F.max("offset").alias("_hi"))
+    whole = bounds.agg(F.min("_lo"), F.max("_hi")).first()
+    near = archive.where(F.col("offset").between(whole[0], whole[1]))
+    return near.join(bounds, PART).where(F.col("offset").between(F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
 
 
 def archive_merge(batch: DataFrame, archive: DataFrame | None) -> DataFrame:

@@ -10,19 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sluice.functions.avro import avro_encode, registry, rows_to_messages
+from sluice.functions.avro import avro_encode, messages_to_rows, registry, rows_to_messages
+from sluice.operators import audit as A
 from sluice.operators import csv_drop as CD
 from sluice.operators import emp as EMP
+from sluice.operators import history as HI
 from sluice.operators.records import table_load
-from sluice.session import run_folder
+from sluice.session import materialize, run_folder
 from sluice.sources import jdbc as J
 from sluice.sources.tables import read_back, read_table
-from sluice.sources.topics import topic_publish
+from sluice.sources.topics import topic_publish, topic_scan
 
 EMP_COLUMNS = CD.EMP_COLUMNS
 LOG = logging.getLogger("sluice")
@@ -83,6 +86,14 @@ def _emp(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "employees").select(*EMP_COLUMNS)
 
 
+def _emp_messages(spark: SparkSession, root: str, rows: DataFrame, schema_id: int = 202) -> DataFrame:
+    """Emp rows as framed messages under the registered row schema, or a derived one if there is none."""
+    registered = registry(read_table(spark, root, "avro_schemas"), [schema_id])
+    if schema_id in registered:
+        return avro_encode(rows, registered[schema_id], schema_id, EMP_COLUMNS).select("value")
+    return rows_to_messages(rows, schema_id, "emp").select("value")
+
+
 def jdbc_bulk_poll(
     spark: SparkSession,
     root: str,
@@ -90,26 +101,21 @@ def jdbc_bulk_poll(
     poll_id: int = 1,
     table: str = "emp",
     schema_id: int = 202,
+    folder: str | None = None,
 ) -> DataFrame:
     """One bulk poll: every row of the table, as poll batch ``poll_id`` of topic prefix + table.
 
     The batch replaces only its own poll partition, so a retried poll does not add rows and
     earlier polls stay. The rows are also published to the topic as registry-framed Avro under
-    the registered row schema.
+    the registered row schema. ``folder`` keeps both from poll to poll; a run without it starts anew.
     """
     topic = prefix + table
     rows = _emp(spark, root).withColumn("topic", F.lit(topic))
-    folder = run_folder(spark, "polls")
+    folder = folder or run_folder(spark, "polls")
     J.write_poll_batch(rows, f"{folder}/{table}", poll_id)
     batch = read_back(spark, f"{folder}/{table}", _with_poll_id(rows)).where(F.col("poll_id") == poll_id)
-    registered = registry(read_table(spark, root, "avro_schemas"), [schema_id])
-    rows_only = batch.select(*EMP_COLUMNS)
-    if schema_id in registered:
-        encoded = avro_encode(rows_only, registered[schema_id], schema_id, EMP_COLUMNS)
-    else:
-        # Without a registered row schema, derive one from the table, as a connector does.
-        encoded = rows_to_messages(rows_only, schema_id, table)
-    topic_publish(encoded.select("value"), f"{folder}/topics", topic)
+    messages = _emp_messages(spark, root, batch.select(*EMP_COLUMNS), schema_id)
+    topic_publish(messages, f"{folder}/topics/{topic}", topic, batch=poll_id)
     return batch.select(F.col("poll_id").cast("bigint").alias("poll_id"), "topic", *EMP_COLUMNS)
 
 
@@ -172,6 +178,148 @@ def jdbc_incremental_by_date_poll(
     )
 
 
+def _later_polls(polls: DataFrame, last: tuple[int, dict] | None) -> list[int]:
+    """The polls after the last finished one, in order."""
+    later = polls if last is None else polls.where(F.col("poll_id") > last[0])
+    return sorted(r["poll_id"] for r in later.select("poll_id").distinct().collect())
+
+
+def jdbc_incremental_resume(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The incrementing polls of emp, each from the cursor that the one before saved.
+
+    Each ``poll_id`` of ``emp_polls`` is the table as that poll found it. ``folder`` keeps the target
+    and the cursors: the next run does only the polls that have not finished.
+    """
+    folder = folder or run_folder(spark, "increments")
+    polls = read_table(spark, root, "emp_polls")
+    target, cursors = f"{folder}/emp", f"{folder}/cursors"
+    for poll_id in _later_polls(polls, J.last_poll(spark, cursors, "emp")):
+        state = polls.where(F.col("poll_id") == poll_id).select(*EMP_COLUMNS)
+        J.poll_increment(spark, state, "emp", "empno", target, cursors, poll_id)
+    stamps = [T.StructField(c, T.LongType()) for c in ("cursor_before", "cursor_after", "poll_id")]
+    collected = read_back(spark, target, T.StructType([*polls.select(*EMP_COLUMNS).schema, *stamps]))
+    return collected.select("poll_id", F.lit("mysql-05-emp").alias("topic"), *EMP_COLUMNS, "cursor_before", "cursor_after")
+
+
+def jdbc_incremental_repair(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What the table collected by incrementing polls lacks or has too many of, against its source.
+
+    Such polls never see updates, deletes and late low keys. The changes are applied to the copy,
+    which is written as ``repaired``; with the same ``folder``, another repair starts from there.
+    """
+    folder = folder or run_folder(spark, "repairs")
+    collected = jdbc_incremental_resume(spark, root, folder).select(*EMP_COLUMNS)
+    polls = read_table(spark, root, "emp_polls")
+    newest = polls.agg(F.max("poll_id")).first()[0]
+    last = J.last_poll(spark, f"{folder}/cursors", "repair")
+    step = last[1]["step"] if last else 0
+    copy = read_back(spark, f"{folder}/repaired/step={step}", collected.schema) if last else collected
+    source = polls.where(F.col("poll_id") == newest).select(*EMP_COLUMNS)
+    changes = materialize(HI.differences(copy, source, EMP_COLUMNS))
+    if newest is not None:
+        HI.apply_differences(copy, changes, EMP_COLUMNS).write.mode("overwrite").parquet(f"{folder}/repaired/step={step + 1}")
+        J.save_cursor(spark, f"{folder}/cursors", "repair", newest, {"step": step + 1})
+    return changes
+
+
+def emp_change_history(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """From when to when each version of an emp row was in the table, by its successive bulk polls.
+
+    ``folder`` keeps the history: a run continues it with the polls after the last one applied.
+    A step adds the rows that it closed and all rows still valid; the latter replace those of the
+    step before. The cursor is saved last, so a step that failed is simply overwritten.
+    """
+    folder = folder or run_folder(spark, "history")
+    polls = read_table(spark, root, "emp_polls")
+    cursors = f"{folder}/cursors"
+    last = J.last_poll(spark, cursors, "emp")
+    step = last[1]["step"] if last else 0
+    stamps = [T.StructField(c, T.TimestampType()) for c in ("valid_from", "valid_to")]
+    stamps += [T.StructField(c, T.IntegerType()) for c in ("step", "valid")]
+    schema = T.StructType([*polls.select(*EMP_COLUMNS).schema, *stamps])
+
+    def written() -> DataFrame:
+        rows = read_back(spark, f"{folder}/emp", schema)
+        return rows.where((F.col("step") == step) | ((F.col("step") < step) & (F.col("valid") == 0)))
+
+    later = _later_polls(polls, last)
+    if later:
+        new = polls if last is None else polls.where(F.col("poll_id") > last[0])
+        open_rows = written().where("valid = 1") if last else None
+        rows = HI.validity(new, EMP_COLUMNS, open_rows)
+        step += 1
+        rows.withColumn("valid", F.col("valid_to").isNull().cast("int")).write.mode("overwrite").partitionBy(
+            "valid"
+        ).parquet(f"{folder}/emp/step={step}")
+        J.save_cursor(spark, cursors, "emp", later[-1], {"step": step})
+    return written().select(*EMP_COLUMNS, "valid_from", "valid_to")
+
+
+def emp_poll_audit_cycle(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """After each bulk poll of emp: publish its rows to the topic, then audit the whole topic.
+
+    ``folder`` keeps the topic, the audit table and the finished polls with their counts. A poll
+    that stopped before its end is done again and replaces its own messages.
+    """
+    folder = folder or run_folder(spark, "audit_cycle")
+    topic = "mysql-01-emp"
+    polls = read_table(spark, root, "emp_polls")
+    sink, audit, cursors = f"{folder}/topics/{topic}", f"{folder}/audit", f"{folder}/cursors"
+    A.audit_create(spark, audit)
+    for poll_id in _later_polls(polls, J.last_poll(spark, cursors, topic)):
+        rows = polls.where(F.col("poll_id") == poll_id).select(*EMP_COLUMNS)
+        topic_publish(_emp_messages(spark, root, rows), sink, topic, batch=poll_id)
+        A.audit_overwrite(A.audit_project(topic_scan(spark, sink, topic)), audit)
+        done = {
+            "messages": spark.read.parquet(f"{sink}/batch={poll_id}").count(),
+            "audit_rows": A.audit_scan(spark, audit).count(),
+        }
+        J.save_cursor(spark, cursors, topic, poll_id, done)
+    return J.finished_polls(spark, cursors, topic).select(
+        "poll_id", *[F.get_json_object("cursor", f"$.{c}").cast("bigint").alias(c) for c in ("messages", "audit_rows")]
+    )
+
+
+#: Tables of the source database and the names that they are stored under.
+SOURCE_TABLES = {
+    "emp": "employees",
+    **{name: name for name in ("customer", "supplier", "part", "orders", "lineitem", "nation", "region")},
+}
+
+
+def database_bulk_load(
+    spark: SparkSession,
+    root: str,
+    prefix: str = "mysql-01-",
+    allow: list[str] | None = None,
+    first_schema_id: int = 1000,
+    poll_id: int = 1,
+    folder: str | None = None,
+) -> DataFrame:
+    """One bulk poll of every table into a topic of its own, and what its messages hold when read back.
+
+    Each topic has a schema derived from its table. ``allow`` limits the poll to these tables.
+    """
+    folder = folder or run_folder(spark, "bulk_load")
+    reports = []
+    for i, (name, stored) in enumerate(SOURCE_TABLES.items()):
+        if allow is not None and name not in allow:
+            continue
+        table, topic, schema_id = read_table(spark, root, stored), prefix + name, first_schema_id + i
+        topic_publish(rows_to_messages(table, schema_id, name), f"{folder}/{topic}", topic, batch=poll_id)
+        landed = topic_scan(spark, f"{folder}/{topic}/batch={poll_id}", topic)
+        back = messages_to_rows(landed, table.schema, schema_id, name)
+        nulls = sum((F.col(f"`{c}`").isNull().cast("int") for c in back.columns), F.lit(0))
+        reports.append(
+            back.agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum(nulls), F.lit(0)).alias("null_fields")).select(
+                F.lit(topic).alias("topic"), "messages", F.lit(len(table.columns)).alias("fields"), "null_fields"
+            )
+        )
+    if not reports:
+        return spark.createDataFrame([], "topic string, messages bigint, fields int, null_fields bigint")
+    return reduce(DataFrame.unionByName, reports)
+
+
 def emp_table_load(spark: SparkSession, root: str) -> DataFrame:
     """Append the emp rows to a typed emp table under its NOT NULL and length limits; read back.
 

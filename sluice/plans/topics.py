@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sluice.functions.text import utf8_text
 from sluice.operators import audit as A
+from sluice.operators import consumers as CG
 from sluice.operators import topic_health as H
+from sluice.operators.compaction import latest_per_key
 from sluice.session import run_folder
-from sluice.sources.tables import read_back, table_path
+from sluice.sources.tables import read_back, read_table, table_path
 from sluice.sources.topics import ENVELOPE_SCHEMA, topic_scan
 
 TOPICS_TABLE = "topic_messages"
@@ -29,9 +31,9 @@ def topic_key_value_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _audit_snapshot(
-    spark: SparkSession, root: str, topic: str, value_encoding: str, show: bool
+    spark: SparkSession, root: str, topic: str, value_encoding: str, show: bool, table: str | None = None
 ) -> DataFrame:
-    path = f"{run_folder(spark, 'audit')}/{topic}"
+    path = table or f"{run_folder(spark, 'audit')}/{topic}"
     A.audit_create(spark, path)
     A.audit_overwrite(A.audit_project(topics(spark, root, topic), value_encoding), path)
     back = A.audit_scan(spark, path)
@@ -41,10 +43,14 @@ def _audit_snapshot(
 
 
 def topic_audit_snapshot(
-    spark: SparkSession, root: str, topic: str = "db-emp", show: bool = True
+    spark: SparkSession, root: str, topic: str = "db-emp", show: bool = True, table: str | None = None
 ) -> DataFrame:
-    """Bounded read of one topic, envelopes cast to text, replacing the audit table; read back."""
-    return _audit_snapshot(spark, root, topic, "text", show)
+    """Bounded read of one topic, envelopes cast to text, replacing the audit table; read back.
+
+    ``table`` is the folder of the audit table, whose rows each run replaces; a run without it
+    makes a table of its own.
+    """
+    return _audit_snapshot(spark, root, topic, "text", show, table)
 
 
 def topic_audit_base64(spark: SparkSession, root: str, topic: str = "db-emp") -> DataFrame:
@@ -118,6 +124,21 @@ def notes_sequence_check(
     return H.sequence_check(spark, topics(spark, root, "notes-seq"), prefix, first, last)
 
 
+def topic_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that each consumer group has yet to read, per topic partition."""
+    return CG.lag(topics(spark, root), read_table(spark, root, "consumer_offsets"))
+
+
+def consumer_read_delay(spark: SparkSession, root: str) -> DataFrame:
+    """How long messages waited until each consumer group had read them, per topic."""
+    return CG.read_delays(topics(spark, root), read_table(spark, root, "consumer_offsets"))
+
+
+def topic_latest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """The topics compacted: the latest message of each key, without deleted keys."""
+    return latest_per_key(topics(spark, root))
+
+
 def meter_reading_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Meter messages whose value is not an integer reading, with the reason."""
     return H.integer_rejects(topics(spark, root, "meter-readings"))
@@ -231,6 +252,36 @@ UNION ALL
 SELECT NULL, count(*), 'malformed' FROM t WHERE NOT coalesce(numbered AND number IS NOT NULL, false) HAVING count(*) > 0
 """
 
+CONSUMER_LAG_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, "timestamp" AS ts FROM topic_messages),
+c AS (SELECT group_id, topic, "partition" AS p, max({'a': committed_at, 'o': committed_offset}) AS c
+      FROM consumer_offsets GROUP BY ALL),
+places AS (SELECT g.group_id, topic, p FROM (SELECT DISTINCT group_id, topic FROM c) g JOIN (SELECT DISTINCT topic, p FROM m) USING (topic)
+           UNION SELECT group_id, topic, p FROM c)
+SELECT group_id, topic, p AS "partition", any_value(c.c.o) AS committed_offset, any_value(c.c.a) AS committed_at,
+       count(m.o) AS lag, arg_min(m.ts, m.o) AS oldest_pending_at
+FROM places LEFT JOIN c USING (group_id, topic, p)
+LEFT JOIN m ON m.topic = places.topic AND m.p = places.p AND m.o >= coalesce(c.c.o, 0)
+GROUP BY group_id, topic, p
+"""
+
+READ_DELAY_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition" AS p, "offset" AS o, epoch_us("timestamp") AS ts FROM topic_messages),
+r AS (SELECT group_id, m.topic, p, o, min(epoch_us(committed_at)) - any_value(ts) AS us
+      FROM m JOIN consumer_offsets c ON c.topic = m.topic AND c."partition" = p AND committed_offset > o GROUP BY ALL),
+d AS (SELECT group_id, topic, us // 1000000 - CASE WHEN us % 1000000 < 0 THEN 1 ELSE 0 END AS s FROM r)
+SELECT group_id, topic, count(*) AS messages, quantile_disc(s, 0.5) AS median_s, quantile_disc(s, 0.95) AS p95_s,
+       max(s) AS max_s
+FROM d GROUP BY ALL
+"""
+
+LATEST_PER_KEY_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS n
+      FROM topic_messages WHERE key IS NOT NULL)
+WHERE n = 1 AND value IS NOT NULL
+"""
+
 SIZE_QUANTILE_ROWS_SQL = """
 SELECT topic, count(*) AS rows, max(octet_length(value)) AS max_size
 FROM topic_messages WHERE value IS NOT NULL GROUP BY topic

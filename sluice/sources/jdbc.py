@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.sources.tables import read_back
+
 
 def jdbc_table(
     spark: SparkSession,
@@ -122,16 +124,22 @@ def save_cursor(spark: SparkSession, cursor_table: str, source: str, poll_id: in
     spark.createDataFrame(row, CURSOR_SCHEMA).write.mode("append").parquet(cursor_table)
 
 
+def finished_polls(spark: SparkSession, cursor_table: str, source: str) -> DataFrame:
+    """The polls of a source that saved their cursor: ``(poll_id, cursor)``, one row each."""
+    saved = read_back(spark, cursor_table, CURSOR_SCHEMA).where(F.col("source") == source)
+    return saved.groupBy("poll_id").agg(F.max_by("cursor", "saved_at").alias("cursor"))
+
+
+def last_poll(spark: SparkSession, cursor_table: str, source: str) -> tuple[int, dict] | None:
+    """The latest finished poll of a source and its cursor, or None before the first."""
+    last = finished_polls(spark, cursor_table, source).orderBy(F.col("poll_id").desc()).limit(1).collect()
+    return (last[0]["poll_id"], json.loads(last[0]["cursor"])) if last else None
+
+
 def load_cursor(spark: SparkSession, cursor_table: str, source: str) -> dict | None:
     """The cursor saved by the latest poll of a source, or None before the first poll."""
-    try:
-        saved = spark.read.schema(CURSOR_SCHEMA).parquet(cursor_table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return None
-    last = saved.where(F.col("source") == source).orderBy(F.col("poll_id").desc()).limit(1).collect()
-    return json.loads(last[0]["cursor"]) if last else None
+    last = last_poll(spark, cursor_table, source)
+    return last[1] if last else None
 
 
 def jdbc_snapshot(
@@ -184,15 +192,23 @@ def poll_increment(
 ) -> int | None:
     """One incrementing poll end to end: load the cursor, write the rows, then save the cursor.
 
-    A poll that fails before the cursor is saved is retried with the same ``poll_id``: it starts
-    from the same saved cursor and replaces its own batch, so no row is lost or written twice.
-    Returns the new cursor.
+    Each row is stored with ``cursor_before`` and ``cursor_after``. A poll that fails before its
+    cursor is saved is retried with the same ``poll_id``: it starts from the same saved cursor and
+    replaces its own batch. A poll that did save its cursor is finished, and running it again does
+    nothing. So no row is lost or written twice. Returns the latest cursor.
     """
-    saved = load_cursor(spark, cursor_table, source)
-    after = saved["cursor"] if saved else None
+    last = last_poll(spark, cursor_table, source)
+    after = last[1]["cursor"] if last else None
+    if last and last[0] >= poll_id:
+        return after
     bound = increment_bound(table, column)
     nxt = bound if bound is not None and (after is None or bound > after) else after
-    write_poll_batch(increment_rows(table, column, after, bound), target, poll_id)
+    rows = increment_rows(table, column, after, bound)
+    kind = table.schema[column].dataType
+    stamped = rows.withColumns(
+        {"cursor_before": F.lit(after).cast(kind), "cursor_after": F.lit(nxt).cast(kind)}
+    )
+    write_poll_batch(stamped, target, poll_id)
     save_cursor(spark, cursor_table, source, poll_id, {"cursor": nxt})
     return nxt
 

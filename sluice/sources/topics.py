@@ -22,9 +22,6 @@ from pyspark.sql import types as T
 
 ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
-# Above this many topic partitions, per-partition tables are joined, not broadcast.
-MAX_BROADCAST_PARTITIONS = 100_000
-
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -51,7 +48,7 @@ def _topics(topics: str | Iterable[str] | None) -> list[str] | None:
 def _restrict(df: DataFrame, topics: list[str] | None) -> DataFrame:
     if topics is not None:
         df = df.where(F.col("topic").isin(topics))
-    # Partitioned archives move partition columns to the end; restore the envelope order.
+    # Archives laid out by topic or batch have those columns at the end; restore the envelope order.
     return df.select(*ENVELOPE_COLUMNS)
 
 
@@ -144,6 +141,7 @@ def topic_publish(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     published_at: dt.datetime | None = None,
+    batch: int | None = None,
 ) -> None:
     """Publish messages (column ``value``, and ``key`` if present) to a topic and flush.
 
@@ -155,6 +153,11 @@ def topic_publish(
     ``task % partitions`` with offsets from ``monotonically_increasing_id`` above the topic's
     current end: unique and rising in every partition, though not gapless, as Kafka offsets
     need not be either; no shuffle or sort is needed.
+
+    With a ``batch`` number, a landed table keeps the messages in that batch's own folder, and
+    publishing the batch again replaces them instead of adding more. (A Kafka broker takes no
+    message back: there, a retried batch is delivered again.) A folder written
+    in batches holds one topic and no other messages.
     """
     opts = dict(options or {})
     key = F.col("key") if "key" in df.columns else F.lit(None).cast("binary")
@@ -166,24 +169,35 @@ def topic_publish(
     ts = F.lit(published_at).cast("timestamp") if published_at else F.current_timestamp()
     try:
         existing = df.sparkSession.read.format(fmt).load(sink).where(F.col("topic") == topic)
+        if batch is not None:
+            existing = existing.where(F.col("batch") != batch)
     except Exception as exc:
         # A topic that does not exist yet starts at offset 0.
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
         existing = None
+
+    def save(messages: DataFrame) -> None:
+        writer = messages.select(*ENVELOPE_COLUMNS).write.format(fmt).options(**opts)
+        if batch is None:
+            writer.mode("append").save(sink)
+        else:
+            writer.mode("overwrite").save(f"{sink}/batch={batch}")
+
     if "seq" not in df.columns:
         end = existing.agg(F.max("offset")).first()[0] if existing is not None else None
         base = 0 if end is None else end + 1
-        out = df.select(
-            key.alias("key"),
-            F.col("value"),
-            F.lit(topic).alias("topic"),
-            F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
-            (F.monotonically_increasing_id() + F.lit(base)).alias("offset"),
-            ts.alias("timestamp"),
-            F.lit(0).alias("timestampType"),
+        save(
+            df.select(
+                key.alias("key"),
+                F.col("value"),
+                F.lit(topic).alias("topic"),
+                F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
+                (F.monotonically_increasing_id() + F.lit(base)).alias("offset"),
+                ts.alias("timestamp"),
+                F.lit(0).alias("timestampType"),
+            )
         )
-        out.write.format(fmt).options(**opts).mode("append").save(sink)
         return
     # One row per topic partition: bounded by the topic's partition count.
     present = (
@@ -201,10 +215,8 @@ def topic_publish(
         F.lit(0).alias("timestampType"),
     )
     if present is not None:
-        # One row per topic partition; broadcast it only when that count is confirmed small.
-        small = present.limit(MAX_BROADCAST_PARTITIONS + 1).count() <= MAX_BROADCAST_PARTITIONS
-        out = out.join(F.broadcast(present) if small else present, "partition", "left")
+        out = out.join(present, "partition", "left")
     else:
         out = out.withColumn("_base", F.lit(0))
     out = out.withColumn("offset", F.col("_rel") + F.coalesce(F.col("_base"), F.lit(0)))
-    out.select(*ENVELOPE_COLUMNS).write.format(fmt).options(**opts).mode("append").save(sink)
+    save(out)
