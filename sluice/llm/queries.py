@@ -1,6 +1,6 @@
 """Jobs over a folder of tables: each takes ``(spark, root)`` and returns one row for each result.
 
-``root`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet.
+``root`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from sluice.llm import (
     mixing,
     near_dedup,
     quality,
+    ranked_search,
     sentence_dedup,
     substring_dedup,
+    top_products,
     toxicity,
+    vector_codes,
 )
 from sluice.sources.tables import read_table
 
@@ -115,3 +118,19 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    table = read_table(spark, root, "embeddings")
+    return top_products.search(table, table.where(F.col("vec_id") % 20 == 0))
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code, with its own error and that of all vectors with its label."""
+    return vector_codes.encode(read_table(spark, root, "embeddings"))
