@@ -154,7 +154,7 @@ def _move(kept: DataFrame, books: np.ndarray) -> np.ndarray:
         )
 
     places = [F.sum(F.col("sums")[i]).alias(f"s{i}") for i in range(size + 1)]
-    moved = books.reshape(-1, size).copy()
+    moved = books.reshape(n_parts * n_entries, size).copy()
     for row in kept.select("vector").mapInArrow(sums, "entry long, sums array<long>").groupBy("entry").agg(*places).collect():
         *total, count = row[1:]
         moved[row["entry"]] = [t // count for t in total]
