@@ -106,13 +106,15 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every text, learned from the labelled documents of four folds of five.
 
-    A text's language, which decides its threshold, is told from its letters.
+    A text's language, which decides its threshold, is told from the text.
     """
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    docs = docs.withColumn("language", toxicity.letters_language(F.coalesce("text", F.lit(""))))
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    network = toxicity.train(docs.join(labels.where(fold() != 0), "doc_id"), language_column="language")
-    return toxicity.score(docs, network, language_column="language").select(
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    languages = language_id.train(docs.where(fold() != 0))
+    docs = docs.drop("lang")
+    labels, share = toxicity.sample_labels(read_table(spark, root, "labels").where(fold() != 0))
+    sample = language_id.identify(docs.join(F.broadcast(labels), "doc_id"), languages)
+    network = toxicity.train(sample, share, language_column="lang_pred")
+    return toxicity.score(language_id.identify(docs, languages), network, language_column="lang_pred").select(
         "doc_id",
         F.coalesce(fold() == 0, F.lit(False)).alias("held_out"),
         F.col("toxicity").alias("score"),
