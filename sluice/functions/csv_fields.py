@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A code point that no text can hold; stands for a comma that separates fields.
-SEPARATOR = "\ufdd0"
+# Stands for a comma that separates fields: a line has no line feed of its own.
+SEPARATOR = "\n"
 
 
 def drop_trailing_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_csv(line: Column) -> Column:

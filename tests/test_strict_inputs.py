@@ -8,10 +8,11 @@ import time
 
 from pyspark.sql import functions as F
 
-from sluice.functions.csv_fields import split_csv
-from sluice.functions.json_events import json_decode, json_from_quoted, string_schema, top_level_fields
+from sluice.functions.csv_fields import drop_trailing_cr, split_csv
+from sluice.functions.json_events import json_decode, json_from_quoted, string_schema, top_level_fields, with_event_fields
 from sluice.functions.sql_text import SOURCE_NAME, summary_names
 from sluice.operators.catalog import read_staged, stage_csv
+from sluice.plans import avro, events, streams
 from sluice.sources.topics import ENVELOPE_SCHEMA, topic_stream
 from sluice.streaming import jobs
 
@@ -38,6 +39,34 @@ def test_csv_line_with_many_quoted_fields(spark):
     assert rows[1:] == [["1", '"x,""y"""', ""], ['a"b', "c"], [""]]
 
 
+def test_only_commas_separate_and_only_one_carriage_return_is_dropped(spark):
+    df = spark.createDataFrame([("a\ufdd0b,c\r",), ("a,b\r\r",), ("a,b\r\u2028",)], "t string")
+    rows = [r[0] for r in df.select(split_csv(drop_trailing_cr(F.col("t")))).collect()]
+    assert rows == [["a\ufdd0b", "c"], ["a", "b\r"], ["a", "b\r\u2028"]]
+
+
+def test_numbers_keep_their_text(spark):
+    texts = ['{"a":1.50,"b":1e2}', '{"a":"1.5","b":-0.0}', '{"a":{"b":2},"b":7}', '{"a":"b\\": 1.50","b":1.5}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = with_event_fields(df, F.col("t"), ["a", "b"]).select("a", "b").collect()
+    assert [tuple(r) for r in rows] == [("1.50", "1e2"), ("1.5", "-0.0"), ('{"b":2}', "7"), ('b": 1.50', "1.5")]
+
+
+def test_each_text_is_parsed_once(spark, data_dir):
+    for job in (avro.quoted_record_parse, events.crime_monthly_totals, events.json_event_decode):
+        plan = job(spark, f"{data_dir}/odd")._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json") == 1
+
+
+def test_relay_goes_on_at_its_interval(spark, data_dir):
+    relayed = streams.json_topic_relay(spark, f"{data_dir}/sf0.001", interval="1 second")
+    assert relayed.columns == ["key", "value"]
+    (query,) = spark.streams.active
+    query.processAllAvailable()
+    query.stop()
+    assert query.exception() is None and query.lastProgress["sources"]
+
+
 def test_text_like_the_null_mark_survives_staging(spark, folder):
     values = ["\\N", "\\\\N", "", None, "N"]
     df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "k string, v string")
@@ -71,3 +100,15 @@ def test_late_first_arrivals_and_old_files_are_kept(spark, folder):
     land(1, now, 0)
     run()
     assert sorted(r.offset for r in spark.read.parquet(sink).collect()) == [1, 2]
+
+
+def test_the_watermark_bounds_what_is_remembered(spark, folder):
+    """A copy that comes after the watermark has passed its message finds no trace of it; later ones do."""
+    source, sink, checkpoint = (f"{folder}/{n}" for n in ("source", "sink", "checkpoint"))
+    step = jobs.SEEN_BLOCK * jobs.SEEN_PARTS
+    for offset, day in [(0, 1), (step, 10), (2 * step, 11), (0, 1), (step, 10)]:
+        row = (None, bytearray(b"x"), "t", 0, offset, dt.datetime(2026, 3, day), 0)
+        spark.createDataFrame([row], ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        writer = jobs.dedup(topic_stream(spark, source)).writeStream.format("parquet").option("path", sink)
+        jobs.start(writer, checkpoint)
+    assert sorted(r.offset for r in spark.read.parquet(sink).collect()) == [0, 0, step, 2 * step]
