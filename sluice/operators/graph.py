@@ -62,13 +62,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def reachability(edges: DataFrame) -> DataFrame:
+def reachability(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """Transitive closure with distances: ``(src, dst, distance)`` for every path of 1+ steps.
 
-    ``distance`` is the least number of edges. A node on a cycle reaches itself.
+    ``distance`` is the least number of edges. A node on a cycle reaches itself. With ``sources``,
+    a table of ``node``, only paths from these are followed.
     """
     base = _cut(edges.select("src", "dst").distinct())
-    found = [base.withColumn("distance", F.lit(1))]
+    first = base if sources is None else base.join(sources.select(F.col("node").alias("src")), "src", "left_semi")
+    found = [_cut(first.withColumn("distance", F.lit(1)))]
     frontier = found[0]
     distance = 1
     while True:

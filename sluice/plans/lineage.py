@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import catalog as C
+from sluice.operators import catalog_lineage as CL
 from sluice.operators import lineage as L
-from sluice.plans.catalog import known_tables
+from sluice.plans.catalog import catalog_extract, known_tables, metastore
+from sluice.session import materialize
 from sluice.sources.tables import read_table
 
 
@@ -96,6 +98,17 @@ def lineage_rebuild_order(spark: SparkSession, root: str) -> DataFrame:
     return L.rebuild_order(sql_log(spark, root))
 
 
+def catalog_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Logged objects that depend on tables dropped or changed since the catalog was last published."""
+    changed = materialize(CL.changed_tables(read_table(spark, root, "published_nodes"), metastore(spark, root)))
+    return CL.change_impact(changed, sql_log(spark, root))
+
+
+def catalog_column_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How many logged objects read each catalogued column's table, and how many of them name it."""
+    return CL.column_usage(catalog_extract(spark, root), sql_log(spark, root))
+
+
 def lineage_components(spark: SparkSession, root: str) -> DataFrame:
     """Connected islands of the lineage graph."""
     nodes, edges = _graph(spark, root)
