@@ -23,6 +23,8 @@ COVERAGE = 0.6
 #: Text of passages that one pass over the documents looks for; more take further passes.
 PASSAGE_BYTES = 32 << 20
 
+#: Pairs of equal places that are looked at together.
+PAIRS = 1 << 20
 _FILTER_BITS = np.uint64(22)
 
 
@@ -161,40 +163,63 @@ def _tiled(runs, at, owner, seeds, places, passages: Passages, size: int, covera
     for text, item in zip(*np.divmod(pair, len(passages.ids))):
         own = hits[np.searchsorted(by_text, text, "left") : np.searchsorted(by_text, text, "right")]
         words = int(passages.sizes[item])
-        tiles = greedy_tiles(*_pairs_of(own, at, low, high, places, passages, int(item)), size, words)
+        tiles = place_tiles(*_matches_of(own, at, low, high, places, passages, int(item), size), size, words)
         covered = sum(tiles) / words
         if covered >= coverage:
             found.append((int(text), int(passages.ids[item]), covered, len(tiles), max(tiles)))
     return found
 
 
-def _pairs_of(own, at, low, high, places, passages: Passages, item: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word numbers in the text and in the passage where both have the same run."""
-    spread = high[own] - low[own]
-    place = places[np.repeat(low[own], spread) + np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)]
-    mine = passages.owner[place] == item
-    return np.repeat(at[own], spread)[mine], place[mine] - passages.begins[item]
+def _matches_of(own, at, low, high, places, passages: Passages, item: int, size: int) -> tuple[np.ndarray, ...]:
+    """The matches of a text and a passage, as ``matches`` gives them.
+
+    Where both repeat a run, each combination is a pair of places. The text is therefore read in steps of about
+    ``PAIRS`` pairs, and matches that go on in the next step are joined.
+    """
+    own = own[np.argsort(at[own], kind="stable")]
+    step = np.cumsum(high[own] - low[own]) // PAIRS
+    found = []
+    for part in np.split(own, np.flatnonzero(np.diff(step)) + 1):
+        spread = high[part] - low[part]
+        place = places[np.repeat(low[part], spread) + np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)]
+        mine = passages.owner[place] == item
+        found.append(matches(np.repeat(at[part], spread)[mine], place[mine] - passages.begins[item], np.ones(mine.sum(), np.int64)))
+    text, passage, runs = (np.concatenate(x) for x in zip(*found))
+    text, passage, runs = matches(text, passage, runs)
+    return text, passage, runs + size - 1
+
+
+def matches(text: np.ndarray, passage: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces that follow each other on both sides, joined: where each begins there, and its length."""
+    order = np.lexsort((text, text - passage))
+    text, passage, lengths = text[order], passage[order], lengths[order]
+    new = (np.diff(text - passage) != 0) | (text[1:] != text[:-1] + lengths[:-1])
+    begins = np.flatnonzero(np.r_[True, new])[: len(text)]
+    return text[begins], passage[begins], np.add.reduceat(lengths, begins) if len(begins) else lengths
 
 
 def greedy_tiles(text: np.ndarray, passage: np.ndarray, size: int, n_words: int) -> list[int]:
     """Lengths of the tiles that cover a passage, longest first.
 
     ``text[i]`` and ``passage[i]`` are the first words of equal runs of ``size`` words. Equal runs
-    that follow each other on both sides are one match. The longest match is marked first; of a
-    match that meets marked words, the longest part that is free on both sides competes again.
+    that follow each other on both sides are one match.
     """
-    order = np.lexsort((text, text - passage))
-    text, passage = text[order], passage[order]
-    begins = np.flatnonzero(np.r_[True, (np.diff(text - passage) != 0) | (np.diff(text) != 1)])
-    lengths = np.diff(np.r_[begins, len(text)]) + size - 1
+    begins, places, runs = matches(text, passage, np.ones(len(text), np.int64))
+    return place_tiles(begins, places, runs + size - 1, size, n_words)
+
+
+def place_tiles(text: np.ndarray, passage: np.ndarray, lengths: np.ndarray, size: int, n_words: int) -> list[int]:
+    """Mark the longest match first; of one that meets marked words, the longest free part competes again."""
     waiting: dict[int, list[tuple[int, int]]] = {}
-    for t, p, n in zip(text[begins].tolist(), passage[begins].tolist(), lengths.tolist()):
+    for t, p, n in zip(text.tolist(), passage.tolist(), lengths.tolist()):
         waiting.setdefault(n, []).append((p, t))
     used_text: set[int] = set()
     used = [False] * n_words
     tiles = []
     for length in range(max(waiting), size - 1, -1):
         for p, t in sorted(waiting.pop(length, [])):
+            if len(used_text) == n_words:
+                return tiles
             free = [not used[p + i] and t + i not in used_text for i in range(length)]
             if all(free):
                 tiles.append(length)
