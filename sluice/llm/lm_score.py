@@ -2,13 +2,14 @@
 
 A word can be put together from the pieces of an existing vocabulary in many ways. Its lattice
 probability is the sum over all of them, each the product of its pieces' probabilities. These start
-from the vocabulary's scores and are fitted to the training texts once by expected counts. Words of
-the training texts also have an edge of their own from their count, and the lattice shares out what
-the counts leave over, so that every text has a probability.
+from the vocabulary's scores and are fitted to the training texts once by expected counts. Every
+single byte is a piece, so every text has a probability: the product of its words' and that of the
+end, which is a piece as well.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -22,8 +23,10 @@ from sluice.llm import tokens
 from sluice.session import run_folder, ship_package
 
 VOCABULARY = "piece_bpe_32k.model"
-#: Taken off each word's count for words that the training texts don't have.
-DISCOUNT = 0.5
+#: Added to the expected counts of the pieces, on average, in proportion to the vocabulary's own scores.
+PRIOR = 0.1
+#: Words of more bytes are gone through place by place, others together with all of their length.
+LONG = 200
 #: Words that make up at least this share of the training tokens are known to every task. There
 #: can't be more than its inverse, whatever the corpus; all other words are joined.
 FREQUENT = 1 / 200_000
@@ -69,16 +72,12 @@ def score(
     pieces = read_pieces(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     start = spark.sparkContext.broadcast(pieces)
     expected = words.where("n > 0").mapInArrow(_expect(start), "piece int, n double").groupBy("piece").agg(F.sum("n"))
-    fitted = spark.sparkContext.broadcast(pieces.refitted(dict(expected.toArrow().to_pandas().itertuples(index=False))))
+    pieces = pieces.refitted(dict(expected.toArrow().to_pandas().itertuples(index=False)), ends)
+    fitted = spark.sparkContext.broadcast(pieces)
 
     base = lambda n: F.log10((n + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
-    left = DISCOUNT * distinct / total if total else 1.0
-    counted_share = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) / F.lit(float(max(total, 1)))
-    # A probability below the smallest double only matters where there is no count beside it.
-    lattice = F.col("lattice") + F.lit(float(np.log10(left)))
-    model = F.when(F.col("n") > 0, F.greatest(F.log10(counted_share + F.pow(F.lit(10.0), lattice)), lattice)).otherwise(lattice)
-    scored = words.mapInArrow(_weigh(fitted), "key long, n long, lattice double").select(
-        "key", (F.col("n") > 0).cast("long").alias("known"), base(F.col("n")).alias("base"), model.alias("model"), "n"
+    scored = words.mapInArrow(_weigh(fitted), "key long, n long, model double").select(
+        "key", (F.col("n") > 0).cast("long").alias("known"), base(F.col("n")).alias("base"), "model", "n"
     )
     scored.write.parquet(f"{folder}/scored")
     scored = spark.read.schema(scored.schema).parquet(f"{folder}/scored")
@@ -98,8 +97,7 @@ def score(
         .groupBy("row")
         .agg(*(F.sum(F.col(c) * F.col("times")).alias(f"{c}_rest") for c in ("known", "base", "model")))
     )
-    end_share = (max(ends - DISCOUNT, 0) + (0 if ends else 1)) / max(total, 1)
-    end = {"known": F.lit(int(ends > 0)), "base": base(F.lit(ends)), "model": F.lit(float(np.log10(end_share)))}
+    end = {"known": F.lit(int(ends > 0)), "base": base(F.lit(ends)), "model": F.lit(pieces.end / math.log(10))}
     whole = lambda c: F.col(c) + F.coalesce(F.col(f"{c}_rest"), F.lit(0)) + end[c]
     return summed.drop("rare", "times").join(rest, "row", "left").select(
         "doc_id",
@@ -122,15 +120,27 @@ class Pieces:
         self.order = np.argsort(hashes)
         self.hashes, self.logs = hashes[self.order], np.log(weights / weights.sum())[self.order]
 
-    def refitted(self, counts: dict[int, float]) -> Pieces:
-        """The same pieces with probabilities from expected counts, a tenth added to each."""
+    def refitted(self, counts: dict[int, float], ends: int) -> Pieces:
+        """The same pieces with probabilities from expected counts, and that of the end of a text."""
         fitted = object.__new__(Pieces)
         fitted.longest, fitted.order, fitted.hashes = self.longest, self.order, self.hashes
-        new = np.full(len(self.logs), 0.1)
+        new = np.exp(self.logs) * PRIOR * len(self.logs)
         new[list(counts)] += list(counts.values())
-        fitted.logs = np.log(new / new.sum())
+        total = new.sum() + ends + PRIOR
+        fitted.logs, fitted.end = np.log(new / total), math.log((ends + PRIOR) / total)
         return fitted
 
+    def places(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and number of every piece in one word."""
+        sums, found = tokens.prefix_sums(word), []
+        for size in range(1, min(self.longest, len(word)) + 1):
+            start = np.arange(len(word) - size + 1)
+            hashes = tokens.span_hashes(sums, start, start + size)
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            hit = np.flatnonzero(self.hashes[at] == hashes)
+            found.append((hit, hit + size, at[hit]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
     def edges(self, text: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """For words of equal length, the pieces from each start to each end: rows, numbers, log probabilities."""
         n, length = text.shape
@@ -182,8 +192,43 @@ def forward(pieces: Pieces, text: np.ndarray) -> np.ndarray:
     return reached
 
 
+def reach(start: np.ndarray, end: np.ndarray, logs: np.ndarray, length: int) -> np.ndarray:
+    """As ``forward``, for the pieces of one long word."""
+    order = np.argsort(end, kind="stable")
+    first = np.searchsorted(end[order], np.arange(1, length + 2)).tolist()
+    starts, weights = start[order].tolist(), logs[order].tolist()
+    reached = [0.0]
+    for a, b in zip(first, first[1:]):
+        ways = [reached[s] + w for s, w in zip(starts[a:b], weights[a:b])]
+        most = max(ways)
+        reached.append(most + math.log(sum([math.exp(w - most) for w in ways])))
+    return np.array(reached)
+
+
+def word_logs(pieces: Pieces, text: np.ndarray) -> np.ndarray:
+    """Log probability of each of the words, which have one length."""
+    length = text.shape[1]
+    if length <= LONG:
+        return forward(pieces, text)[-1]
+    found = []
+    for word in text:
+        start, end, number = pieces.places(word)
+        found.append(reach(start, end, pieces.logs[number], length)[-1])
+    return np.array(found)
+
+
+def _expected_in_long(pieces: Pieces, word: np.ndarray) -> np.ndarray:
+    start, end, number = pieces.places(word)
+    logs, length = pieces.logs[number], len(word)
+    reached, onward = reach(start, end, logs, length), reach(length - end, length - start, logs, length)
+    used = np.exp(reached[start] + logs + onward[length - end] - reached[-1])
+    return np.bincount(number, weights=used, minlength=len(pieces.logs))
+
+
 def expected_counts(pieces: Pieces, text: np.ndarray, times: np.ndarray) -> np.ndarray:
     """How often each piece is used on average over all ways to put the words together."""
+    if text.shape[1] > LONG:
+        return sum(_expected_in_long(pieces, word) * n for word, n in zip(text, times))
     edges = list(pieces.edges(text))
     reached = np.full((text.shape[1] + 1, len(text)), -np.inf)
     reached[0] = 0
@@ -284,8 +329,8 @@ def _expect(held):
 def _weigh(held):
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, counts, hashes in _by_length(batches):
-            logs = forward(held.value, text)[-1] / np.log(10)
-            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(logs)], ["key", "n", "lattice"])
+            logs = word_logs(held.value, text) / math.log(10)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(counts), pa.array(logs)], ["key", "n", "model"])
 
     return weigh
 
@@ -325,8 +370,9 @@ def _sum_frequent(held):
                         batch.column("in_training"),
                         pa.array(np.bincount(owner, minlength=n)),
                         pa.array(sums[0].astype(np.int64)),
-                        pa.array(sums[1]),
-                        pa.array(sums[2]),
+                        # Without any word, the sums of a batch are whole numbers.
+                        pa.array(sums[1].astype(float)),
+                        pa.array(sums[2].astype(float)),
                         pa.ListArray.from_arrays(ends, pa.array(rare[new].view(np.int64))),
                         pa.ListArray.from_arrays(ends, pa.array(times)),
                     ],

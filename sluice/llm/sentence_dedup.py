@@ -27,8 +27,9 @@ _LINE_ENDS = np.isin(np.arange(256), list(b"\n\v\f\r"))
 def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """What is left of each text: ``(doc_id, n_sentences, n_removed, kept_text)``.
 
-    Every run of ``SPAN`` consecutive sentences, however short, is looked up in the whole corpus. The first stays, by document id and then by place; all sentences that any other
-    occurrence covers are removed, also within one document. Spacing around sentences doesn't count.
+    Every run of ``SPAN`` consecutive sentences, however short, is looked up in the whole corpus. The
+    first stays, by document id and then by place; all sentences that any other occurrence covers are
+    removed, also within one document. Spacing around sentences doesn't count.
 
     A sentence ends with ``.``, ``!`` or ``?`` or with its line. Sentences of more than ``2 * CONTEXT``
     words are cut into several where their words say so, whatever stands further away, so a passage is
@@ -54,8 +55,13 @@ def remove_repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_colum
     first = placed.groupBy("span").agg(
         F.min(F.struct("_order", "_text", "at")).alias("first"), F.max(F.struct("_order", "_text", "at")).alias("last")
     )
+    # As a table of its own it is shuffled anew for the join, and only then can Spark split the rows of a
+    # very common span over several tasks.
+    again = first.where("first != last").select("span", "first")
+    again.write.parquet(f"{folder}/repeated")
+    again = spark.read.schema(again.schema).parquet(f"{folder}/repeated")
     repeated = (
-        placed.join(first.where("first != last").select("span", "first"), "span")
+        placed.join(again, "span")
         .where(F.struct("_order", "_text", "at") != F.col("first"))
         .groupBy("_order", "_text")
         .agg(F.array_sort(F.collect_set("at")).alias("starts"))

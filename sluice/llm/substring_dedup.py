@@ -33,7 +33,10 @@ BEFORE = WINDOW - GRAM
 #: Text of a block of documents, and text whose suffixes share a range.
 BLOCK_BYTES = 2 << 20
 RANGE_BYTES = 8 << 20
-#: Suffixes that the range bounds are chosen from, for each range.
+#: Most stretches of the alphabetical order. Where there are more ranges, several share a stretch, and the
+#: hash of its first 24 bytes decides which one a suffix goes to. The driver holds bounds of stretches only.
+STRETCHES = 64
+#: Suffixes that the bounds are chosen from, for each stretch.
 SAMPLED = 200
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -61,7 +64,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spread = F.coalesce(F.xxhash64(F.col(id_column)) * F.col(id_column).isNotNull().cast("int"), F.lit(0))
     spread = F.when(F.col(id_column).isNull(), F.xxhash64(text_column)).otherwise(spread)
     blocks = docs.withColumn("_block", F.pmod(spread, F.lit(n_blocks)).cast("int"))
-    bounds = _range_bounds(docs, text_column, total, n_ranges)
+    n_stretches = min(n_ranges, STRETCHES)
+    bounds = _bounds(docs, text_column, total, n_stretches)
+    shares = -(-n_ranges // n_stretches)
 
     def read(table: pa.Table):
         return _Block(table, id_column, text_column)
@@ -70,7 +75,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         return read(table).gram_messages(n_ranges)
 
     def send_suffixes(table: pa.Table, shared: pa.Table) -> pa.Table:
-        return read(table).suffix_messages(shared, n_ranges, bounds) if table.num_rows else _NO_SUFFIXES
+        return read(table).suffix_messages(shared, n_ranges, bounds, shares) if table.num_rows else _NO_SUFFIXES
 
     result = StructType([*blocks.schema, *added])
     arrow = to_arrow_schema(result)
@@ -94,18 +99,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return blocks.groupBy("_block").cogroup(found.groupBy("block")).applyInArrow(cut, result).drop("_block")
 
 
-def _range_bounds(docs: DataFrame, text_column: str, total: int, n_ranges: int) -> np.ndarray:
-    """First bytes of the suffixes that divide a sample of all suffixes into equal ranges."""
-    if n_ranges == 1:
+def _bounds(docs: DataFrame, text_column: str, total: int, n_stretches: int) -> np.ndarray:
+    """First bytes of the suffixes that divide a sample of all suffixes into equal stretches."""
+    if n_stretches == 1:
         return np.zeros(0, f"S{GRAM}")
-    share = min(1.0, n_ranges * SAMPLED * 64 / total)
+    share = min(1.0, n_stretches * SAMPLED * 64 / total)
     at = F.pmod(F.xxhash64(text_column, F.lit("place")), F.greatest(F.length(text_column) - GRAM, F.lit(1))).cast("int")
     # A long text is as likely in the sample as all shorter ones of its length together.
     drawn = F.pmod(F.xxhash64(text_column), F.lit(1 << 30)) / float(1 << 30) < F.octet_length(text_column) * (share / 64)
     start = F.substring(F.col(text_column), at + 1, F.lit(GRAM)).alias("start")
     rows = docs.where(drawn).select(start, F.xxhash64(text_column).alias("text")).distinct().collect()
     starts = np.sort(np.array([r["start"].encode()[:GRAM] for r in rows], f"S{GRAM}"))
-    return np.unique(starts[np.arange(1, n_ranges) * len(starts) // n_ranges]) if len(starts) else starts
+    return np.unique(starts[np.arange(1, n_stretches) * len(starts) // n_stretches]) if len(starts) else starts
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -201,7 +206,7 @@ class _Block:
             schema=_NO_GRAMS.schema,
         )
 
-    def suffix_messages(self, shared: pa.Table, n_buckets: int, range_bounds: np.ndarray) -> pa.Table:
+    def suffix_messages(self, shared: pa.Table, n_buckets: int, bounds: np.ndarray, shares: int = 1) -> pa.Table:
         place, grams, first, last, owner = self._anchors()
         if not len(grams) or not shared.num_rows:
             return _NO_SUFFIXES
@@ -216,7 +221,8 @@ class _Block:
         chosen = chosen[self._smallest_equal(place[chosen], first[chosen], last[chosen]) == np.arange(len(chosen))]
         place, first, last, ids = place[chosen], first[chosen], last[chosen], self.ids[owner[chosen]]
         text = _around(self.data, place)
-        target = np.searchsorted(range_bounds, np.ascontiguousarray(text[:, BEFORE : BEFORE + GRAM]).view(f"S{GRAM}").ravel())
+        stretch = np.searchsorted(bounds, np.ascontiguousarray(text[:, BEFORE : BEFORE + GRAM]).view(f"S{GRAM}").ravel())
+        target = stretch * shares + (grams[chosen] % np.uint64(shares)).astype(np.int64)
         order = np.argsort(target, kind="stable")
         parts = _runs(target[order])
         spans = np.stack([place - last, place - first], axis=1).astype(np.uint8)
