@@ -2,7 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 from sluice.operators import csv_drop as CD
-from sluice.streaming.csv_drop import drop_lines
+from sluice.streaming.csv_drop import numbered_lines
 
 T1 = dt.datetime(2026, 3, 1, 10, 0, 0)
 T2 = dt.datetime(2026, 3, 2, 10, 0, 0)
@@ -81,6 +81,5 @@ def test_file_names_are_kept_as_delivered(spark, tmp_path):
     names = {"c d.csv", "e+f.csv", "g%41.csv", "ü.csv"}
     for name in names:
         (tmp_path / name).write_text("1,a\n2,b\n")
-    files = spark.read.text(str(tmp_path), wholetext=True).select("value", "_metadata")
-    found = {(r.file_name, r.line_no, r.line) for r in drop_lines(files).collect()}
+    found = {(r.file_name, r.line_no, r.line) for r in numbered_lines(spark, [str(tmp_path / n) for n in names]).collect()}
     assert found == {(name, n, line) for name in names for n, line in ((1, "1,a"), (2, "2,b"))}
