@@ -4,7 +4,9 @@ Metastore-shaped inputs: ``meta_dbs(db_id, name, ...)``, ``meta_tbls(tbl_id, db_
 tbl_type, cd_id, ...)``, ``meta_columns(cd_id, column_name, type_name, comment, integer_idx)``,
 ``meta_partition_keys(tbl_id, pkey_name, pkey_type, pkey_comment, integer_idx)`` and
 ``meta_table_params(tbl_id, param_key, param_value)``. Everything is joins on the metastore ids
-and aggregations, so no per-table call reaches the metastore or the driver.
+and aggregations, so no per-table call reaches the metastore or the driver. Tables that grow with the
+metastore are hinted to merge joins: packed files look small enough to be broadcast, but their rows
+can fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -49,20 +51,21 @@ def _comments(params: DataFrame) -> DataFrame:
         params.where(F.col("param_key") == "comment")
         .groupBy("tbl_id")
         .agg(F.max("param_value").alias("table_description"))
+        .hint("merge")
     )
 
 
 def extract(ms: Metastore, schemas: list[str] | None = None) -> DataFrame:
     """One row per data or partition column of the qualifying tables, with descriptions."""
     tables = table_filter(ms.tbls, ms.dbs, schemas or ["hive"]).join(_comments(ms.table_params), "tbl_id", "left")
-    cols = ms.columns.dropDuplicates(["cd_id", "column_name"])
-    data_count = cols.groupBy("cd_id").agg(F.count(F.lit(1)).alias("_n_data"))
+    cols = ms.columns.dropDuplicates(["cd_id", "column_name"]).hint("merge")
+    data_count = cols.groupBy("cd_id").agg(F.count(F.lit(1)).alias("_n_data")).hint("merge")
     data = tables.join(cols, "cd_id").select(
         "schema_name", "table_name", "table_type", "table_description",
         "column_name", F.col("type_name").alias("column_type"), F.col("comment").alias("column_description"),
         F.col("integer_idx").cast("int").alias("position"), F.lit(False).alias("is_partition"),
     )
-    pkeys = ms.partition_keys.dropDuplicates(["tbl_id", "pkey_name"])
+    pkeys = ms.partition_keys.dropDuplicates(["tbl_id", "pkey_name"]).hint("merge")
     part = (
         tables.join(pkeys, "tbl_id")
         .join(data_count, "cd_id", "left")
