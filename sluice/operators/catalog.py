@@ -211,18 +211,19 @@ def publish_edges(current: DataFrame, new: DataFrame, tag: str = TAG) -> DataFra
     """Upsert relationships: new ones get ``tag``; ones absent from this run keep their old tag."""
     k = ["start_key", "end_key", "type"]
     fresh = new.select(*k).distinct().withColumn("publish_tag", F.lit(tag))
-    old = current.select(*k, "publish_tag").dropDuplicates(k).join(fresh.select(*k), k, "left_anti")
+    old = current.select(*k, "publish_tag").dropDuplicates(k).join(fresh.select(*k).hint("merge"), k, "left_anti")
     return fresh.unionByName(old)
 
 
 def stale_tables(published: DataFrame, new: DataFrame) -> DataFrame:
     """Published Table nodes the current run no longer produces, with their published columns."""
-    tables = published.where(F.col("label") == "Table").join(new.select("key"), "key", "left_anti")
+    tables = published.where(F.col("label") == "Table").join(new.select("key").hint("merge"), "key", "left_anti")
     cols = (
         published.where(F.col("label") == "Column")
         .select(F.regexp_extract("key", r"^(.*)/[^/]*$", 1).alias("key"))
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("columns_published"))
+        .hint("merge")
     )
     return tables.join(cols, "key", "left").select(
         "key",
@@ -235,11 +236,12 @@ def stale_tables(published: DataFrame, new: DataFrame) -> DataFrame:
 
 def description_changes(published: DataFrame, new: DataFrame) -> DataFrame:
     """Published versus new Description nodes: new, same, diverged or orphaned."""
-    p = published.where(F.col("label") == "Description").select("key", F.col("detail").alias("published_detail"))
-    n = new.where(F.col("label") == "Description").select("key", F.col("detail").alias("new_detail"))
-    j = p.join(n, "key", "full_outer").join(p.select("key", F.lit(True).alias("_p")), "key", "left").join(
-        n.select("key", F.lit(True).alias("_n")), "key", "left"
+    there = F.lit(True)
+    p = published.where(F.col("label") == "Description").select(
+        "key", F.col("detail").alias("published_detail"), there.alias("_p")
     )
+    n = new.where(F.col("label") == "Description").select("key", F.col("detail").alias("new_detail"), there.alias("_n"))
+    j = p.join(n.hint("merge"), "key", "full_outer")
     status = (
         F.when(F.col("_p").isNull(), "new")
         .when(F.col("_n").isNull(), "orphaned")
@@ -253,7 +255,7 @@ def column_type_changes(published: DataFrame, new: DataFrame) -> DataFrame:
     """Columns present both in the published graph and in this run whose type text differs."""
     p = published.where(F.col("label") == "Column").select("key", F.col("detail").alias("published_type"))
     n = new.where(F.col("label") == "Column").select("key", "name", F.col("detail").alias("new_type"))
-    return p.join(n, "key").where(~F.col("published_type").eqNullSafe(F.col("new_type"))).select(
+    return p.join(n.hint("merge"), "key").where(~F.col("published_type").eqNullSafe(F.col("new_type"))).select(
         "key", "name", "published_type", "new_type"
     )
 

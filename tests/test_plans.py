@@ -46,6 +46,15 @@ def _broadcast_joins(df) -> list[str]:
     return [line.split("BroadcastHashJoin ")[1] for line in _plan(df).splitlines() if "BroadcastHashJoin " in line]
 
 
-@pytest.mark.parametrize("job", [catalog.catalog_extract], ids=lambda f: f.__name__)
+@pytest.mark.parametrize(
+    "job",
+    [
+        catalog.catalog_extract,
+        catalog.catalog_description_changes,
+        catalog.catalog_column_type_changes,
+        catalog.catalog_stale_nodes,
+    ],
+    ids=lambda f: f.__name__,
+)
 def test_only_schemas_are_broadcast(spark, data_dir, job):
     assert all(join.startswith("[db_id#") for join in _broadcast_joins(job(spark, os.path.join(data_dir, "sf0.001"))))
