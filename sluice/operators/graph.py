@@ -19,11 +19,12 @@ def _cut(df: DataFrame) -> DataFrame:
     """Write a table below the shared checkpoint folder and go on from its files.
 
     The plan ends there, and so do the optimizer's size estimates: a checkpoint would keep those,
-    and in a loop of joins they multiply from round to round.
+    and in a loop of joins they multiply from round to round. Joins with the table are merge joins: a
+    graph's packed files look small enough to be broadcast long after its rows are not.
     """
     path = f"{run_folder(df.sparkSession, 'graph')}/step"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).hint("merge")
 
 
 def bfs_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def bfs_levels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
             frontier.join(edges, frontier["node"] == edges["src"])
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("label"))
-            .join(visited.select("node"), "node", "left_anti")
+            .join(visited.select("node").hint("merge"), "node", "left_anti")
         )
         step = _cut(step)
         if step.isEmpty():
@@ -81,7 +82,7 @@ def reachability(edges: DataFrame, sources: DataFrame | None = None) -> DataFram
             f.join(e, "_m")
             .select(F.col("_a").alias("src"), F.col("_b").alias("dst"))
             .distinct()
-            .join(_union(found).select("src", "dst"), ["src", "dst"], "left_anti")
+            .join(_union(found).select("src", "dst").hint("merge"), ["src", "dst"], "left_anti")
             .withColumn("distance", F.lit(distance))
         )
         step = _cut(step)
@@ -118,7 +119,7 @@ def components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Pointer jumping: a node also takes its label's own label, so long chains collapse in
         # a logarithmic number of rounds instead of one hop per round.
         jumped = proposed.alias("a").join(
-            proposed.select(F.col("node").alias("_via"), F.col("_c").alias("_via_c")),
+            proposed.select(F.col("node").alias("_via"), F.col("_c").alias("_via_c")).hint("merge"),
             F.col("_c") == F.col("_via"),
             "left",
         ).select("node", "component", F.least("_c", F.coalesce("_via_c", "_c")).alias("_new"))
@@ -143,7 +144,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     """
     node_ids = _cut(nodes.select("node").distinct())
     e = edges.select("src", "dst").distinct()
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")).hint("merge")
     weighted = _cut(e.join(outdeg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("w")))
     term = node_ids.select("node", F.lit(1.0).alias("mass"))
     y, unsaved = None, [term]
@@ -233,8 +234,8 @@ def mutual_groups(edges: DataFrame) -> DataFrame:
         open_ = found.where("above != below")
         a = open_.select(F.col("node").alias("src"), "above", "below")
         b = open_.select(F.col("node").alias("dst"), "above", "below")
-        rest = _cut(edges.join(a, "src").join(b, ["dst", "above", "below"]).select("src", "dst"))
-        alone = open_.join(rest.select(F.explode(F.array("src", "dst")).alias("node")), "node", "left_anti")
+        rest = _cut(edges.join(a, "src").join(b.hint("merge"), ["dst", "above", "below"]).select("src", "dst"))
+        alone = open_.join(rest.select(F.explode(F.array("src", "dst")).alias("node")).hint("merge"), "node", "left_anti")
         done.append(alone.select("node", F.col("node").alias("group")))
         edges = rest
     if not done:
@@ -253,7 +254,7 @@ def _smallest_names(ends: DataFrame, steps: DataFrame) -> DataFrame:
         )
         told = names.join(offers, ["way", "node"], "left").withColumn("_new", F.least("name", "offer"))
         # What the named node itself has learned holds here too, so names travel ever further.
-        via = told.select("way", F.col("node").alias("_new"), F.col("_new").alias("_next"))
+        via = told.select("way", F.col("node").alias("_new"), F.col("_new").alias("_next")).hint("merge")
         step = _cut(told.join(via, ["way", "_new"], "left").select("way", "node", "name", F.least("_new", "_next").alias("_new")))
         names = step.select("way", "node", F.col("_new").alias("name"))
         if step.where("_new != name").isEmpty():
@@ -284,7 +285,7 @@ def layers(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .unionByName(between.select(F.col("_a").alias("src"), F.col("_b").alias("dst"), F.lit(1).cast("bigint").alias("weight")))
         .unionByName(above.select(start, F.col("_b").alias("dst"), (F.col("length") + 1).alias("weight")))
     )
-    stages = longest_paths(contracted).select(F.col("node").alias("group"), F.col("length").alias("layer"))
+    stages = longest_paths(contracted).select(F.col("node").alias("group"), F.col("length").alias("layer")).hint("merge")
     return solved.select("node", F.col("length").alias("layer")).unionByName(
         named.join(stages, "group").select("node", "layer")
     )
@@ -314,6 +315,6 @@ def cyclic_edges(edges: DataFrame) -> DataFrame:
 
 def _within(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges between two of the nodes."""
-    return edges.join(nodes.select(F.col("node").alias("src")), "src", "left_semi").join(
-        nodes.select(F.col("node").alias("dst")), "dst", "left_semi"
+    return edges.join(nodes.select(F.col("node").alias("src")).hint("merge"), "src", "left_semi").join(
+        nodes.select(F.col("node").alias("dst")).hint("merge"), "dst", "left_semi"
     )

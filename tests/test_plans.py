@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from sluice.operators import graph
 from sluice.plans import catalog, events, ingest, lineage, topics
 
 
@@ -58,3 +59,9 @@ def _broadcast_joins(df) -> list[str]:
 )
 def test_only_schemas_are_broadcast(spark, data_dir, job):
     assert all(join.startswith("[db_id#") for join in _broadcast_joins(job(spark, os.path.join(data_dir, "sf0.001"))))
+
+
+def test_saved_steps_of_a_graph_search_are_not_broadcast(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
+    saved = graph._cut(edges)
+    assert not _broadcast_joins(saved.join(edges, "src")) and not _broadcast_joins(edges.join(saved, "src", "left_anti"))
