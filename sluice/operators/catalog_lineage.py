@@ -28,21 +28,21 @@ def changed_tables(published: DataFrame, ms: Metastore) -> DataFrame:
     tables = ms.tbls.join(ms.dbs.select("db_id", F.col("name").alias("schema_name")), "db_id").select(
         "tbl_id", "cd_id", "schema_name", F.col("tbl_name").alias("table_name")
     )
-    there = tables.join(ms.columns, "cd_id").select(*PLACE, "column_name", F.col("type_name").alias("type")).unionByName(
-        tables.join(ms.partition_keys, "tbl_id").select(
+    there = tables.join(ms.columns.hint("merge"), "cd_id").select(*PLACE, "column_name", F.col("type_name").alias("type")).unionByName(
+        tables.join(ms.partition_keys.hint("merge"), "tbl_id").select(
             *PLACE, F.col("pkey_name").alias("column_name"), F.col("pkey_type").alias("type")
         )
     )
-    p, t = _published(published, "Column").alias("p"), there.distinct().alias("t")
+    p, t = _published(published, "Column").alias("p"), there.distinct().hint("merge").alias("t")
     same = [F.col(f"p.{c}") == F.col(f"t.{c}") for c in (*PLACE, "column_name")]
     lost = p.join(t, [*same, F.col("p.type").eqNullSafe(F.col("t.type"))], "left_anti").select(*PLACE).distinct()
-    known = tables.select(*PLACE, F.lit(True).alias("_known")).distinct()
+    known = tables.select(*PLACE, F.lit(True).alias("_known")).distinct().hint("merge")
     return (
         _published(published, "Table")
         .select(*PLACE)
         .distinct()
         .join(known, PLACE, "left")
-        .join(lost.withColumn("_lost", F.lit(True)), PLACE, "left")
+        .join(lost.withColumn("_lost", F.lit(True)).hint("merge"), PLACE, "left")
         .where("_known is null or _lost")
         .select(
             F.concat_ws(".", *PLACE).alias("table_name"),
@@ -57,7 +57,7 @@ def change_impact(changed: DataFrame, log: DataFrame) -> DataFrame:
     The search starts at the changed tables, so the rest of the lineage graph is not closed.
     """
     reached = graph.reachability(graph_edges(parent_edges(log)), changed.select(F.col("table_name").alias("node")))
-    return reached.join(changed, reached["src"] == changed["table_name"]).select(
+    return reached.join(changed.hint("merge"), reached["src"] == changed["table_name"]).select(
         "table_name", F.col("dst").alias("object_name"), "change", F.col("distance").cast("int")
     )
 

@@ -6,8 +6,9 @@ import os
 
 import pytest
 
-from sluice.operators import graph
+from sluice.operators import catalog_lineage, graph
 from sluice.plans import catalog, events, ingest, lineage, topics
+from sluice.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -65,3 +66,9 @@ def test_saved_steps_of_a_graph_search_are_not_broadcast(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c")], "src string, dst string")
     saved = graph._cut(edges)
     assert not _broadcast_joins(saved.join(edges, "src")) and not _broadcast_joins(edges.join(saved, "src", "left_anti"))
+
+
+def test_changed_tables_broadcast_only_schemas(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    changed = catalog_lineage.changed_tables(read_table(spark, root, "published_nodes"), catalog.metastore(spark, root))
+    assert all(join.startswith("[db_id#") for join in _broadcast_joins(changed))
