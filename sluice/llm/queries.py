@@ -106,15 +106,15 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every text, learned from the labelled documents of four folds of five.
 
-    Each language has a threshold of its own. Which texts of the sample are in which language is told by
+    Each language has a threshold of its own. Which training texts are in which language is told by
     cross-parsing, as in ``document_languages``.
     """
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     languages = language_id.train(docs.where(fold() != 0))
     docs = docs.drop("lang")
     labels, share = toxicity.sample_labels(read_table(spark, root, "labels").where(fold() != 0))
-    sample = language_id.identify(docs.join(F.broadcast(labels), "doc_id"), languages)
-    network = toxicity.train(sample, share, language_column="lang_pred")
+    labelled = language_id.identify(docs.where(fold() != 0).join(labels.hint("merge"), "doc_id"), languages)
+    network = toxicity.train(labelled, share, language_column="lang_pred")
     return toxicity.score(docs, network).select(
         "doc_id",
         F.coalesce(fold() == 0, F.lit(False)).alias("held_out"),

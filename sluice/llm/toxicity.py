@@ -11,6 +11,7 @@ each language of the training texts has them.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm import tokens
-from sluice.session import ship_package
+from sluice.session import materialize, ship_package
 
 #: Words and beginnings of words share this many embeddings by their hash.
 BUCKETS = 1 << 17
@@ -31,9 +32,12 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Words under each filter, and filters of each width.
 WIDTHS = (1, 2, 3)
 FILTERS = 8
-#: Labelled documents that the network is fitted on at most, half of them for each label.
-TRAINING_DOCS = 6_000
+#: About so many documents train each copy of the network; copies are averaged after LOCAL_EPOCHS epochs.
+COPY_DOCS = 6_000
 EPOCHS = 6
+LOCAL_EPOCHS = 2
+#: Changes of weights are added up in whole units of this fraction.
+CHANGE_UNITS = 1 << 24
 BATCH = 64
 RATE = 0.1
 
@@ -155,22 +159,24 @@ def start(seed: int = 11) -> Network:
 
 
 def sample_labels(
-    labels: DataFrame, id_column: str = "doc_id", label_column: str = "toxic", training_docs: int = TRAINING_DOCS
+    labels: DataFrame, id_column: str = "doc_id", label_column: str = "toxic", training_docs: int | None = None
 ) -> tuple[DataFrame, float]:
-    """At most ``training_docs`` labelled ids, half for each label, and the toxic share of all labels.
+    """All labelled ids, and the toxic share of all labels. Rows without a label don't count.
 
-    They are those with the smallest hashes, whatever the order of rows. Rows without a label don't
-    count. The result is small enough to be broadcast.
+    With ``training_docs``, at most so many ids, half for each label: those with the smallest hashes,
+    whatever the order of rows.
     """
     rows = labels.select(id_column, (F.col(label_column) == 1).cast("int").alias(label_column)).where(
         F.col(label_column).isNotNull()
     )
     n, toxic = rows.agg(F.count(F.lit(1)), F.sum(label_column)).first()
-    halves = [
-        rows.where(F.col(label_column) == label).orderBy(F.xxhash64(id_column), id_column).limit(training_docs // 2)
-        for label in (0, 1)
-    ]
-    return halves[0].unionByName(halves[1]), (toxic or 0) / max(n, 1)
+    if training_docs is not None:
+        halves = [
+            rows.where(F.col(label_column) == label).orderBy(F.xxhash64(id_column), id_column).limit(training_docs // 2)
+            for label in (0, 1)
+        ]
+        rows = halves[0].unionByName(halves[1])
+    return rows, (toxic or 0) / max(n, 1)
 
 
 def train(
@@ -181,71 +187,175 @@ def train(
     language_column: str | None = None,
     epochs: int = EPOCHS,
 ) -> Network:
-    """A network fitted on the given texts, which are brought to the driver: pass a bounded sample.
+    """A network fitted on all the given texts, by tasks that each train a copy on their own texts.
 
-    ``share`` of all texts are toxic. A tenth of the texts is left out of the fitting: on them, each language
-    in ``language_column`` gets the threshold that separates the labels best. Without any toxic or any
-    clean text, every score is ``share``.
+    After every ``LOCAL_EPOCHS`` epochs, each weight becomes the mean of the copies that changed it, and
+    all go on from there. ``share`` of all texts are toxic. A tenth of the texts is left out of the fitting:
+    on them, each language in ``language_column`` gets the threshold that separates the labels best. Without
+    any toxic or any clean text, every score is ``share``.
     """
     language = F.lit("") if language_column is None else F.coalesce(F.col(language_column), F.lit(""))
-    rows = labelled.select(
-        F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).alias("toxic"), language.alias("language")
+    texts = materialize(
+        labelled.select(
+            F.coalesce(text_column, F.lit("")).alias("text"), F.col(label_column).alias("toxic"), language.alias("language")
+        )
     )
-    sample = rows.toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
-    toxic = sample.column("toxic").to_numpy().astype(np.float32)
-    if not len(toxic) or toxic.min() == toxic.max():
-        net = start()
+    n, toxic, told = texts.agg(F.count(F.lit(1)), F.sum("toxic"), F.collect_set("language")).first()
+    net = start()
+    if not n or toxic in (0, n):
         net.output[:] = 0
         net.offset[:] = np.log((share + 1e-6) / (1 - share + 1e-6))
         return net
-    texts = sample.column("text").combine_chunks()
-    return fit(texts, toxic, sample.column("language").to_pylist(), share, epochs)
+    ship_package(labelled.sparkSession)
+    told = sorted(set(told) - {""})
+    left_out = F.pmod(F.xxhash64("text", F.lit("threshold")), F.lit(10)) == 0
+    used = texts.where(~left_out).coalesce(-(-n // COPY_DOCS))
+    paces = [np.full_like(w, 1e-6) for w in net.weights()]
+    counts = np.zeros((BUCKETS, len(told)), np.float32)
+    for done in range(0, max(epochs, 1), LOCAL_EPOCHS):
+        _train_copies(used, net, paces, counts, told if not done else [], min(LOCAL_EPOCHS, epochs - done))
+    net.accents = _accents(counts)
+    net.thresholds = _thresholds(*_left_out_logits(texts.where(left_out), net), share, len(told))
+    return net
+
+
+def _train_copies(
+    texts: DataFrame, net: Network, paces: list[np.ndarray], counts: np.ndarray, told: list[str], epochs: int
+) -> None:
+    """Train a copy of the network in each task and bring the means back; count the words of languages ``told``.
+
+    Changes are sent as whole numbers, so that their sums don't depend on the order of tasks.
+    """
+    held = texts.sparkSession.sparkContext.broadcast((net, paces))
+    columns = [f"v{i}" for i in range(EMBEDDING)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        old, old_paces = held.value
+        own, own_paces = copy.deepcopy((old, old_paces))
+        words_told = np.zeros((BUCKETS, len(told)), np.float32)
+        random = np.random.default_rng(7)
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).sort_by([("text", "ascending"), ("toxic", "ascending")]).combine_chunks()
+            if not len(rows):
+                continue
+            toxic = rows.column("toxic").to_numpy().astype(np.float32)
+            names = np.array(rows.column("language").to_pylist(), dtype=object)
+            groups = np.array_split(random.permutation(len(rows)), -(-len(rows) // BATCH))
+            read = [words(rows.column("text").combine_chunks().take(pa.array(g))) for g in groups]
+            _improve(own, own_paces, read, [toxic[g] for g in groups], epochs, random)
+            _count_words(words_told, read, [names[g] for g in groups], told)
+        change = _packed([*own.weights(), *own_paces, words_told]) - _packed([*old.weights(), *old_paces, 0 * words_told])
+        change = np.rint(change * CHANGE_UNITS).astype(np.int64)
+        at = np.flatnonzero(change.any(axis=1))
+        yield pa.record_batch([pa.array(at), *(pa.array(c) for c in change[at].T)], ["at", *columns])
+
+    changes = texts.mapInArrow(learn, ", ".join(f"{c} long" for c in ["at", *columns]))
+    sums = changes.groupBy("at").agg(F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in columns)).toArrow()
+    at, n = sums.column("at").to_numpy(), sums.column("n").to_numpy()
+    arrays = [*net.weights(), *paces]
+    state = _packed([*arrays, counts])
+    n = np.where(at < len(_packed(arrays)), n, 1)
+    state[at] += np.stack([sums.column(c).to_numpy() for c in columns], axis=1) / CHANGE_UNITS / n[:, None]
+    begin = 0
+    for array in [*arrays, counts]:
+        end = begin + -(-array.size // EMBEDDING)
+        array[...] = state[begin:end].ravel()[: array.size].reshape(array.shape)
+        begin = end
+
+
+def _packed(arrays: list[np.ndarray]) -> np.ndarray:
+    """All numbers of some arrays in rows as long as an embedding; each array begins a row."""
+    flat = [np.pad(a.ravel().astype(np.float64), (0, -a.size % EMBEDDING)) for a in arrays]
+    return np.concatenate(flat).reshape(-1, EMBEDDING)
+
+
+def _left_out_logits(texts: DataFrame, net: Network) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' logits in hundredths, languages and labels, and how many texts have each combination."""
+    held = texts.sparkSession.sparkContext.broadcast(net)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step in tokens.steps(batch, "text"):
+                own = words(step.column("text"))
+                logits = np.rint(np.clip(held.value.logits(own), -50, 50) * 100).astype(np.int64)
+                yield pa.record_batch(
+                    [pa.array(logits), pa.array(held.value.languages(own).astype(np.int64)), step.column("toxic").cast("int64")],
+                    ["logit", "language", "toxic"],
+                )
+
+    found = texts.mapInArrow(read, "logit long, language long, toxic long").groupBy("logit", "language", "toxic").count().toArrow()
+    logits, language, toxic, n = (found.column(c).to_numpy() for c in ("logit", "language", "toxic", "count"))
+    return logits / 100, language, toxic, n
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, languages: list[str], share: float, epochs: int = EPOCHS) -> Network:
-    """Train on nine tenths of the texts, each weight by its own pace, and set thresholds on the rest."""
+    """``train`` for texts at hand: on nine tenths of them, with thresholds from the rest."""
     random = np.random.default_rng(7)
     order = random.permutation(len(texts))
     held, used = order[: len(order) // 10], order[len(order) // 10 :]
     groups = [g for g in np.array_split(used, -(-len(used) // BATCH)) if len(g)]
     read = [words(texts.take(pa.array(g))) for g in groups]
     net = start()
+    _improve(net, [np.full_like(w, 1e-6) for w in net.weights()], read, [toxic[g] for g in groups], epochs, random)
+    names = np.array(languages, dtype=object)
+    told = sorted(set(languages) - {""})
+    counts = np.zeros((BUCKETS, len(told)), np.float32)
+    _count_words(counts, read, [names[g] for g in groups], told)
+    net.accents = _accents(counts)
+    read_held = words(texts.take(pa.array(held)))
+    net.thresholds = _thresholds(
+        net.logits(read_held), net.languages(read_held), toxic[held], np.ones(len(held)), share, len(told)
+    )
+    return net
+
+
+def _improve(
+    net: Network, paces: list[np.ndarray], read: list[Words], toxic: list[np.ndarray], epochs: int, random: np.random.Generator
+) -> None:
+    """Train on groups of texts, each weight by its own pace."""
     table, *others = net.weights()
-    pace, *paces = [np.full_like(w, 1e-6) for w in net.weights()]
+    pace, *other_paces = paces
     for _ in range(epochs):
-        for g in random.permutation(len(groups)):
-            rows, of_table, slopes = net.slopes(read[g], toxic[groups[g]])
+        for g in random.permutation(len(read)):
+            rows, of_table, slopes = net.slopes(read[g], toxic[g])
             pace[rows] += of_table**2
             table[rows] -= RATE * of_table / np.sqrt(pace[rows])
-            for weight, own, slope in zip(others, paces, slopes):
+            for weight, own, slope in zip(others, other_paces, slopes):
                 own += slope**2
                 weight -= RATE * slope / np.sqrt(own)
-    names = np.array(languages, dtype=object)
-    told = sorted(set(languages) - {""})
-    counts = np.ones((BUCKETS, len(told)), np.float32)
-    for group, texts_read in zip(groups, read):
-        owner = np.repeat(names[group], np.diff(texts_read.bounds))
-        for i, name in enumerate(told):
-            np.add.at(counts[:, i], texts_read.embeddings[texts_read.order[owner == name]], 1)
-    net.accents = np.log(counts / counts.sum(axis=0))
-    read_held = words(texts.take(pa.array(held)))
-    logits, language = net.logits(read_held), net.languages(read_held)
-    net.thresholds = np.full(len(told) + 1, _threshold(logits, toxic[held], share))
-    for i in range(len(told)):
+
+
+def _count_words(counts: np.ndarray, read: list[Words], names: list[np.ndarray], told: list[str]) -> None:
+    """Add how often the texts of each language have each hashed word."""
+    for texts, name in zip(read, names):
+        owner = np.repeat(name, np.diff(texts.bounds))
+        for i, language in enumerate(told):
+            np.add.at(counts[:, i], texts.embeddings[texts.order[owner == language]], 1)
+
+
+def _accents(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 1) / (counts + 1).sum(axis=0))
+
+
+def _thresholds(
+    logits: np.ndarray, language: np.ndarray, toxic: np.ndarray, n: np.ndarray, share: float, languages: int
+) -> np.ndarray:
+    """A threshold for each language with ten texts of each label, the common one for others and at the end."""
+    found = np.full(languages + 1, _threshold(logits, toxic, n, share))
+    for i in range(languages):
         own = language == i
-        if toxic[held][own].sum() >= 10 and (1 - toxic[held][own]).sum() >= 10:
-            net.thresholds[i] = _threshold(logits[own], toxic[held][own], share)
-    return net
+        if (n * toxic)[own].sum() >= 10 and (n * (1 - toxic))[own].sum() >= 10:
+            found[i] = _threshold(logits[own], toxic[own], n[own], share)
+    return found
 
 
-def _threshold(logits: np.ndarray, toxic: np.ndarray, share: float) -> float:
+def _threshold(logits: np.ndarray, toxic: np.ndarray, n: np.ndarray, share: float) -> float:
     """The middle of the gap at which most labels are right if ``share`` of all texts are toxic."""
     if not len(toxic) or toxic.min() == toxic.max():
         return 0.0
-    order = np.argsort(logits, kind="stable")
-    sorted_toxic, values = toxic[order], logits[order]
-    clean_below = np.r_[0, np.cumsum(1 - sorted_toxic)] / (1 - toxic).sum()
-    toxic_above = 1 - np.r_[0, np.cumsum(sorted_toxic)] / toxic.sum()
+    values, place = np.unique(logits, return_inverse=True)
+    clean_below = np.r_[0, np.cumsum(np.bincount(place, n * (1 - toxic)))] / (n * (1 - toxic)).sum()
+    toxic_above = 1 - np.r_[0, np.cumsum(np.bincount(place, n * toxic))] / (n * toxic).sum()
     right = (1 - share) * clean_below + share * toxic_above
     edges = np.r_[values[0] - 1, (values[1:] + values[:-1]) / 2, values[-1] + 1]
     gaps = np.r_[0, np.diff(values), 0]

@@ -363,6 +363,19 @@ def test_training_labels_are_bounded_and_even(spark):
     assert chosen.collect() == toxicity.sample_labels(labels.orderBy(F.desc("doc_id")), training_docs=100)[0].collect()
 
 
+def test_every_label_is_learned_from(spark):
+    """Made-up insults that one text in a hundred has; a sample of 6,000 labels would hold few of each."""
+    rows = spark.range(20_000).selectExpr("id as doc_id", "int(id % 2 = 0) as toxic")
+    chosen, share = toxicity.sample_labels(rows)
+    assert chosen.count() == 20_000 and share == 0.5
+    texts = chosen.selectExpr(
+        "concat_ws(' ', 'so', if(toxic = 1, 'blork', 'fine') || hash(doc_id div 20), 'said') as text", "toxic"
+    )
+    net = toxicity.train(texts, share)
+    scored = toxicity.score(texts, net)
+    assert scored.agg(F.avg(((F.col("toxicity") >= 0.5) == (F.col("toxic") == 1)).cast("int"))).first()[0] > 0.95
+
+
 def test_slopes_of_the_network_are_those_of_its_loss():
     """Each weight is moved a little; 110 texts, more than a training group has."""
     texts = pa.array([" ".join(f"t{i}w{k}" for k in range(i % 6)) for i in range(110)])
